@@ -168,3 +168,122 @@ def quality_scorecard(titles, credits, actors, genres, countries) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("check"), "rows")
              for name, df in checks.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INVALID_DURATIONS_SQL = """
+SELECT show_id, duration FROM dw_titles
+WHERE duration IS NOT NULL AND NOT regexp_full_match(duration, '[0-9]+( min| Seasons?)?')
+"""
+
+INVALID_RATINGS_SQL = """
+SELECT show_id, rating FROM dw_titles WHERE rating IS NOT NULL AND rating NOT IN
+  ('TV-Y', 'TV-Y7', 'TV-G', 'TV-PG', 'TV-14', 'TV-MA', 'G', 'PG', 'PG-13', 'R', 'NC-17', 'UR')
+"""
+
+ORPHAN_SHOW_IDS_SQL = """
+SELECT id, show_id FROM dw_credits c WHERE show_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dw_titles t WHERE t.show_id = c.show_id)
+"""
+
+ORPHAN_ACTOR_IDS_SQL = """
+SELECT id, actor_id FROM dw_credits c WHERE actor_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dw_actors a WHERE a.actor_id = c.actor_id)
+"""
+
+ORPHAN_GENRE_IDS_SQL = """
+SELECT id, listed_in_id FROM dw_credits c WHERE listed_in_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dw_genres g WHERE g.listed_in_id = c.listed_in_id)
+"""
+
+ORPHAN_COUNTRY_IDS_SQL = """
+SELECT id, country_id FROM dw_credits c WHERE country_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dw_countries k WHERE k.country_id = c.country_id)
+"""
+
+MISSING_ACTORS_SQL = """
+SELECT actor_id, full_name FROM dw_actors
+WHERE full_name IS NULL OR first_name IS NULL OR last_name IS NULL
+"""
+
+MISSING_COUNTRIES_SQL = "SELECT country_id, country FROM dw_countries WHERE country IS NULL"
+
+MISSING_GENRES_SQL = "SELECT listed_in_id, listed_in FROM dw_genres WHERE listed_in IS NULL"
+
+MISSING_TITLES_SQL = """
+SELECT show_id, title FROM dw_titles WHERE title IS NULL OR release_year IS NULL
+  OR rating IS NULL OR duration IS NULL OR date_added IS NULL
+"""
+
+MISSING_FACT_KEYS_SQL = """
+SELECT id, show_id, actor_id, listed_in_id, country_id FROM dw_credits
+WHERE show_id IS NULL OR actor_id IS NULL OR listed_in_id IS NULL OR country_id IS NULL
+"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'dw_titles' AS table_name, show_id AS key_value, count(*) AS copies FROM dw_titles
+  GROUP BY show_id HAVING count(*) > 1 OR show_id IS NULL
+UNION ALL SELECT 'dw_actors', actor_id, count(*) FROM dw_actors
+  GROUP BY actor_id HAVING count(*) > 1 OR actor_id IS NULL
+UNION ALL SELECT 'dw_genres', listed_in_id, count(*) FROM dw_genres
+  GROUP BY listed_in_id HAVING count(*) > 1 OR listed_in_id IS NULL
+UNION ALL SELECT 'dw_countries', country_id, count(*) FROM dw_countries
+  GROUP BY country_id HAVING count(*) > 1 OR country_id IS NULL
+UNION ALL SELECT 'dw_credits', id, count(*) FROM dw_credits
+  GROUP BY id HAVING count(*) > 1 OR id IS NULL
+"""
+
+
+def _length_sql() -> str:
+    parts = []
+    for table, cols in LENGTH_LIMITS.items():
+        key = PRIMARY_KEYS[table]
+        for col, limit in cols.items():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, {key} AS key_value, "
+                f"CAST(length({col}) AS INTEGER) AS length FROM {table} WHERE length({col}) > {limit}")
+    return "\nUNION ALL ".join(parts)
+
+
+LENGTH_VIOLATIONS_SQL = _length_sql()
+
+INVALID_DATA_REPORT_SQL = f"""
+SELECT 'invalid_durations' AS "check", show_id AS row_id, duration AS bad_value FROM ({INVALID_DURATIONS_SQL}) a
+UNION ALL SELECT 'invalid_ratings', show_id, rating FROM ({INVALID_RATINGS_SQL}) b
+UNION ALL SELECT 'orphan_show_ids', id, CAST(show_id AS VARCHAR) FROM ({ORPHAN_SHOW_IDS_SQL}) c
+UNION ALL SELECT 'orphan_actor_ids', id, CAST(actor_id AS VARCHAR) FROM ({ORPHAN_ACTOR_IDS_SQL}) d
+UNION ALL SELECT 'orphan_genre_ids', id, CAST(listed_in_id AS VARCHAR) FROM ({ORPHAN_GENRE_IDS_SQL}) e
+UNION ALL SELECT 'orphan_country_ids', id, CAST(country_id AS VARCHAR) FROM ({ORPHAN_COUNTRY_IDS_SQL}) f
+"""
+
+MISSING_DATA_REPORT_SQL = f"""
+SELECT 'missing_actors' AS "check", actor_id AS row_id FROM ({MISSING_ACTORS_SQL}) a
+UNION ALL SELECT 'missing_countries', country_id FROM ({MISSING_COUNTRIES_SQL}) b
+UNION ALL SELECT 'missing_genres', listed_in_id FROM ({MISSING_GENRES_SQL}) c
+UNION ALL SELECT 'missing_titles', show_id FROM ({MISSING_TITLES_SQL}) d
+UNION ALL SELECT 'missing_fact_keys', id FROM ({MISSING_FACT_KEYS_SQL}) e
+"""
+
+_CHECK_SQL = {
+    "invalid_durations": INVALID_DURATIONS_SQL, "invalid_ratings": INVALID_RATINGS_SQL,
+    "orphan_show_ids": ORPHAN_SHOW_IDS_SQL, "orphan_actor_ids": ORPHAN_ACTOR_IDS_SQL,
+    "orphan_genre_ids": ORPHAN_GENRE_IDS_SQL, "orphan_country_ids": ORPHAN_COUNTRY_IDS_SQL,
+    "missing_actors": MISSING_ACTORS_SQL, "missing_countries": MISSING_COUNTRIES_SQL,
+    "missing_genres": MISSING_GENRES_SQL, "missing_titles": MISSING_TITLES_SQL,
+    "missing_fact_keys": MISSING_FACT_KEYS_SQL, "primary_key_violations": PRIMARY_KEY_VIOLATIONS_SQL,
+    "length_violations": LENGTH_VIOLATIONS_SQL,
+}
+
+QUALITY_SCORECARD_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", count(*) AS rows FROM ({sql}) q{i}"
+    for i, (name, sql) in enumerate(_CHECK_SQL.items()))
+
+ANTI_JOIN_SQL = """
+SELECT actor_id, full_name FROM dw_actors a
+WHERE NOT EXISTS (SELECT 1 FROM dw_credits c WHERE c.actor_id = a.actor_id)
+"""
+
+ANTI_JOIN_NOT_IN_SQL = """
+SELECT actor_id, full_name FROM dw_actors WHERE actor_id NOT IN (SELECT actor_id FROM dw_credits)
+"""
