@@ -14,15 +14,26 @@ def explode_list(df: DataFrame, list_col: Column, pos: str, item: str,
             .withColumn(pos, F.coalesce(F.col(pos), F.lit(0)).cast("int")))
 
 
-def first_seen(items: DataFrame, value: str, order_cols: list[str],
-               first_names: list[str]) -> DataFrame:
-    """One row per distinct ``value`` (null is one value) with the order
-    columns of its first appearance, renamed to ``first_names``.
+def first_positions(df: DataFrame, list_col: Column, pos: str, item: str, keep: list[str]) -> DataFrame:
+    """One row per distinct item of each list with the position of its first
+    occurrence in that list; a null list gives one null item at position 0.
 
-    ``min`` of a struct combines map-side, so a value held by a third of all
-    rows is reduced before the shuffle.
+    Repeats inside one list are removed before any shuffle, so a later
+    grouping by item sees each (row, item) once.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
-    return items.groupBy(value).agg(first).select(
-        value, *[F.col(f"_first.{c}").alias(n) for c, n in zip(order_cols, first_names)]
-    )
+    arr = F.coalesce(list_col, F.array(F.lit(None).cast("string")))
+    exploded = df.select(*keep, arr.alias("_arr"), F.explode(F.array_distinct(arr)).alias(item))
+    return exploded.select(*keep, item, F.coalesce(F.array_position(F.col("_arr"), F.col(item)) - 1, F.lit(0))
+                           .cast("int").alias(pos))
+
+
+def first_seen_rows(items: DataFrame, value: str, row: str, pos: str,
+                    first_row: str, first_pos: str) -> DataFrame:
+    """One row per distinct ``value`` with the row and position of its first
+    appearance, for inputs holding each (row, value) once.
+
+    Plain ``min`` and ``min_by`` aggregate in a hash table and combine
+    map-side, so a value held by a third of all rows is reduced before the
+    shuffle.
+    """
+    return items.groupBy(value).agg(F.min(row).alias(first_row), F.min_by(pos, row).alias(first_pos))

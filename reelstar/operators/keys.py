@@ -22,29 +22,40 @@ def _bucket_expr(order_cols: list[str], bucket_rows: int) -> Column:
 def running_offsets(df: DataFrame, order_cols: list[str], weight: Column | None,
                     out: str, bucket: Column | None = None,
                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    return running_sums(df, order_cols, {out: weight}, bucket, bucket_rows)
+
+
+def running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column | None],
+                 bucket: Column | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows before this one.
 
     Rows are ordered by ``order_cols``, which must be unique. ``weight`` of
     None counts rows, so ``out`` becomes a 0-based dense position. ``bucket``
     must be non-decreasing in the order; by default it cuts the first order
     column into ranges of ``bucket_rows`` values.
+
+    The rows are shuffled once, by bucket, for the numbering; the bucket
+    totals are a map-side combined count of the same input (a shuffled
+    upstream is reused, not recomputed), ranked by a window over the table of
+    totals, which has one row per bucket and is broadcast back.
     """
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    names = list(weights)
     b = bucket if bucket is not None else _bucket_expr(order_cols, bucket_rows)
-    tagged = df.withColumn("_bk", b).withColumn("_w", w)
-    totals = tagged.groupBy("_bk").agg(F.sum("_w").alias("_bt"))
+    tagged = df.withColumn("_bk", b)
+    for i, n in enumerate(names):
+        w = weights[n]
+        tagged = tagged.withColumn(f"_w{i}", F.lit(1).cast("bigint") if w is None else w.cast("bigint"))
+    totals = tagged.groupBy("_bk").agg(*[F.sum(f"_w{i}").alias(f"_bt{i}") for i in range(len(names))])
     # One row per bucket: a single ordered window over it is cheap.
-    starts = totals.select(
-        "_bk",
-        F.coalesce(
-            F.sum("_bt").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).cast("bigint").alias("_bs"),
-    )
+    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_bk", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).cast("bigint")
+                                    .alias(f"_bs{i}") for i in range(len(names))])
     within = Window.partitionBy("_bk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    return (tagged.join(starts, "_bk", "left")
-            .withColumn(out, (F.col("_bs") + F.coalesce(F.sum("_w").over(within), F.lit(0))).cast("bigint"))
-            .drop("_bk", "_w", "_bs"))
+    out = tagged.join(F.broadcast(starts), "_bk", "left")
+    for i, n in enumerate(names):
+        out = out.withColumn(n, (F.col(f"_bs{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0)))
+                             .cast("bigint"))
+    return out.drop("_bk", *[f"_w{i}" for i in range(len(names))], *[f"_bs{i}" for i in range(len(names))])
 
 
 def dense_ids(df: DataFrame, order_cols: list[str], out: str, start: int = 0,

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import first_name, last_name, split_list
-from reelstar.operators.explode import explode_list, first_seen
-from reelstar.operators.keys import dense_ids, running_offsets
+from reelstar.operators.explode import explode_list, first_positions, first_seen_rows
+from reelstar.operators.keys import dense_ids, running_sums
 from reelstar.operators.lookup import broadcast_if_small, last_by_key
 from reelstar.sources.feed import conform_feed
 from reelstar.sources.sinks import table_rows, write_once
@@ -47,27 +47,31 @@ def split_field(scanned: DataFrame, field: str, pos: str, item: str,
     return explode_list(scanned, split_list(col), pos, item, ["row_pos"])
 
 
-def number_members(items: DataFrame, value: str, pos: str, id_col: str, out_value: str) -> DataFrame:
+def first_items(scanned: DataFrame, field: str, value: str, null_item: str | None = None) -> DataFrame:
+    """Distinct items of ``field`` with first_row_pos and first_pos of their
+    first appearance (row_pos, then position in the list)."""
+    col = F.col(field) if null_item is None else F.coalesce(F.col(field), F.lit(null_item))
+    items = first_positions(scanned, split_list(col), "pos", value, ["row_pos"])
+    return first_seen_rows(items, value, "row_pos", "pos", "first_row_pos", "first_pos")
+
+
+def number_members(seen: DataFrame, value: str, id_col: str, out_value: str) -> DataFrame:
     """Distinct items numbered from 1 in order of first appearance."""
-    seen = first_seen(items, value, ["row_pos", pos], ["first_row_pos", "first_pos"])
     numbered = dense_ids(seen, ["first_row_pos", "first_pos"], id_col, start=1)
     return numbered.select(id_col, F.col(value).alias(out_value))
 
 
 def distinct_first_seen_genres(scanned: DataFrame) -> DataFrame:
     """Distinct genre items with the row_pos and position of their first appearance."""
-    items = split_field(scanned, "listed_in", "pos", "listed_in")
-    return first_seen(items, "listed_in", ["row_pos", "pos"], ["first_row_pos", "first_pos"])
+    return first_items(scanned, "listed_in", "listed_in")
 
 
 def dim_genre(scanned: DataFrame) -> DataFrame:
-    items = split_field(scanned, "listed_in", "pos", "item")
-    return number_members(items, "item", "pos", "listed_in_id", "listed_in")
+    return number_members(first_items(scanned, "listed_in", "item"), "item", "listed_in_id", "listed_in")
 
 
 def dim_country(scanned: DataFrame) -> DataFrame:
-    items = split_field(scanned, "country", "pos", "item")
-    return number_members(items, "item", "pos", "country_id", "country")
+    return number_members(first_items(scanned, "country", "item"), "item", "country_id", "country")
 
 
 def cast_names(scanned: DataFrame) -> DataFrame:
@@ -81,8 +85,7 @@ def dim_actor(scanned: DataFrame) -> DataFrame:
     A null cast contributes the member ''. Names are exact text, so case
     variants are different actors.
     """
-    items = split_field(scanned, "cast", "pos", "item", null_item="")
-    members = number_members(items, "item", "pos", "actor_id", "full_name")
+    members = number_members(first_items(scanned, "cast", "item", null_item=""), "item", "actor_id", "full_name")
     return members.select("actor_id", "full_name",
                           first_name(F.col("full_name")).alias("first_name"),
                           last_name(F.col("full_name")).alias("last_name"))
@@ -107,29 +110,25 @@ def _n_items(list_col: Column) -> Column:
     return F.when(list_col.isNull(), F.lit(1)).otherwise(F.size(list_col)).cast("bigint")
 
 
-def _ids_per_line(scanned: DataFrame, field: str, dim: DataFrame, dim_value: str,
-                  dim_id: str, broadcast: bool) -> DataFrame:
-    """(row_pos, array of ids in list order) for one multi-valued field.
+# Field tags of the item explode in the fact build.
+_GENRE, _COUNTRY, _ACTOR = 0, 1, 2
 
-    Items are matched to the dimension by exact text; a null item gets a null
-    id. Grouping back per line keeps the later cross product shuffle-free.
-    """
-    items = split_field(scanned, field, "pos", "item")
-    side = dim.select(F.col(dim_value).alias("_v"), F.col(dim_id).alias("_id")).where(F.col("_v").isNotNull())
-    side = broadcast_if_small(side) if broadcast else side
-    matched = items.join(side, items["item"] == side["_v"], "left")
-    return matched.groupBy("row_pos").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col("_id")))),
-                    lambda s: s["_id"]).alias(f"_{dim_id}s"))
 
+def _tagged(list_col: Column, tag: int) -> Column:
+    arr = F.coalesce(list_col, F.array(F.lit(None).cast("string")))
+    return F.transform(arr, lambda x, i: F.struct(F.lit(tag).alias("f"), i.alias("p"), x.alias("v")))
 
-def title_links(scanned: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+
+def _ids(collected: Column, tag: int) -> Column:
+    return F.transform(F.filter(collected, lambda s: s["f"] == tag), lambda s: s["id"])
+
+
+def title_links(scanned: DataFrame) -> DataFrame:
     """row_pos and show_id_by_title: the show_id of the last line with the same
     exact title; a null title gives null."""
     ids = surrogate_keys(scanned).join(scanned.select("row_pos", "title"), "row_pos")
     last = last_by_key(ids, "title", "show_id", "row_pos", "show_id_by_title")
-    lines = scanned.select("row_pos", "title")
-    return (lines.join(last, "title", "left").select("row_pos", "show_id_by_title"))
+    return scanned.select("row_pos", "title").join(last, "title", "left").select("row_pos", "show_id_by_title")
 
 
 def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
@@ -140,31 +139,55 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
     cast gives a null actor_id (not the '' member); an empty item from a
     trailing separator gets the '' member's id. Stored dimensions may be
     passed in; otherwise they are derived from the same feed.
+
+    Plan: one bucketed pass numbers the lines and gives each its offset in
+    the fact (running sum of genres x countries x actors); a grouped max
+    links each title to its last line; one explode turns the three lists into
+    tagged items, which are matched to their dimension (the small genre and
+    country tables broadcast after a size check, the actor table by a shuffle
+    join) and grouped back per line into id arrays. The cross product is then
+    generated inside each line, and the fact id needs no sort.
     """
     genres = dim_genre(scanned) if genres is None else genres
     countries = dim_country(scanned) if countries is None else countries
     actors = dim_actor(scanned) if actors is None else actors
 
-    sizes = scanned.select(
-        "row_pos",
-        _n_items(split_list(F.col("listed_in"))).alias("_ng"),
-        _n_items(split_list(F.col("country"))).alias("_nc"),
-        _n_items(split_list(F.col("cast"))).alias("_na"),
-    )
-    starts = running_offsets(sizes, ["row_pos"], F.col("_ng") * F.col("_nc") * F.col("_na"), "_start")
-    lines = (starts
-             .join(title_links(scanned), "row_pos")
-             .join(_ids_per_line(scanned, "listed_in", genres, "listed_in", "listed_in_id", True), "row_pos")
-             .join(_ids_per_line(scanned, "country", countries, "country", "country_id", True), "row_pos")
-             .join(_ids_per_line(scanned, "cast", actors, "full_name", "actor_id", False), "row_pos"))
-    g = lines.select("*", F.posexplode(F.col("_listed_in_ids")).alias("_gp", "listed_in_id"))
-    c = g.select("*", F.posexplode(F.col("_country_ids")).alias("_cp", "country_id"))
-    a = c.select("*", F.posexplode(F.col("_actor_ids")).alias("_ap", "actor_id"))
+    g, c, a = (split_list(F.col(x)) for x in ("listed_in", "country", "cast"))
+    lines = scanned.select("row_pos", "title", g.alias("_g"), c.alias("_c"), a.alias("_a"),
+                           _n_items(g).alias("_ng"), _n_items(c).alias("_nc"), _n_items(a).alias("_na"))
+    lines = running_sums(lines, ["row_pos"], {"_sid": None,
+                                              "_start": F.col("_ng") * F.col("_nc") * F.col("_na")})
+    last = last_by_key(lines, "title", "_sid", "row_pos", "show_id")
+    lines = lines.join(last, "title", "left").drop("title", "_sid")
+
+    attrs = ["row_pos", "show_id", "_start", "_ng", "_nc", "_na"]
+    items = lines.select(*attrs, F.explode(F.concat(_tagged(F.col("_g"), _GENRE), _tagged(F.col("_c"), _COUNTRY),
+                                                    _tagged(F.col("_a"), _ACTOR))).alias("_it"))
+    items = items.select(*attrs, F.col("_it.f").alias("f"), F.col("_it.p").alias("p"), F.col("_it.v").alias("v"))
+
+    def side(dim, value, key, tag):
+        return dim.select(F.lit(tag).alias("_f"), F.col(value).alias("_v"), F.col(key).alias("id")) \
+            .where(F.col("_v").isNotNull())
+
+    small = broadcast_if_small(side(genres, "listed_in", "listed_in_id", _GENRE)
+                               .unionByName(side(countries, "country", "country_id", _COUNTRY)))
+    big = side(actors, "full_name", "actor_id", _ACTOR)
+    on_small = items.where(F.col("f") != _ACTOR).join(
+        small, (F.col("f") == F.col("_f")) & (F.col("v") == F.col("_v")), "left")
+    on_big = items.where(F.col("f") == _ACTOR).join(big, F.col("v") == F.col("_v"), "left")
+    matched = on_small.select(*attrs, "f", "p", "id").unionByName(on_big.select(*attrs, "f", "p", "id"))
+
+    per_line = matched.groupBy(*attrs).agg(
+        F.array_sort(F.collect_list(F.struct("f", "p", "id"))).alias("_ids"))
+    per_line = per_line.select(*attrs, _ids(F.col("_ids"), _GENRE).alias("_gi"),
+                               _ids(F.col("_ids"), _COUNTRY).alias("_ci"), _ids(F.col("_ids"), _ACTOR).alias("_ai"))
+    gx = per_line.select("*", F.posexplode("_gi").alias("_gp", "listed_in_id"))
+    cx = gx.select("*", F.posexplode("_ci").alias("_cp", "country_id"))
+    ax = cx.select("*", F.posexplode("_ai").alias("_ap", "actor_id"))
     fact_id = F.col("_start") + (F.col("_gp") * F.col("_nc") + F.col("_cp")) * F.col("_na") + F.col("_ap")
-    return a.select(fact_id.cast("bigint").alias("id"),
-                    F.col("show_id_by_title").alias("show_id"),
-                    F.col("actor_id").cast("bigint"), F.col("listed_in_id").cast("bigint"),
-                    F.col("country_id").cast("bigint"))
+    return ax.select(fact_id.cast("bigint").alias("id"), F.col("show_id").cast("bigint"),
+                     F.col("actor_id").cast("bigint"), F.col("listed_in_id").cast("bigint"),
+                     F.col("country_id").cast("bigint"))
 
 
 STAR_TABLES = ["dim_title", "dim_genre", "dim_country", "dim_actor", "fact_title"]

@@ -1,6 +1,5 @@
 """Star construction against plain-Python versions of the same rules."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
