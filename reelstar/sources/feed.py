@@ -58,32 +58,54 @@ def read_feed(spark: SparkSession, path: str, keep: list[str] | None = None) ->
     return scan_feed(spark.read.parquet(path), keep)
 
 
+def csv_layouts(spark: SparkSession, paths) -> list[tuple[str, list[str]]]:
+    """Distinct header lines of delivered CSV files, each with its files.
+
+    Spark applies the first file's header to every file of one read, by
+    position, so files are grouped by their own header and each group is
+    read on its own. The header is the first line of the split that starts
+    each file; only one short row per layout reaches the driver.
+    """
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("_f"),
+        F.col("_metadata.file_block_start").alias("_b"), F.monotonically_increasing_id().alias("_i"))
+    heads = lines.where(F.col("_b") == 0).groupBy("_f").agg(F.min_by("value", "_i").alias("_h"))
+    layouts = heads.groupBy("_h").agg(F.sort_array(F.collect_list("_f")).alias("_fs")).collect()
+    return sorted((r["_h"], list(r["_fs"])) for r in layouts)
+
+
 def read_feed_csv(spark: SparkSession, paths, multiline: bool = True,
                   order_column: str | None = None) -> DataFrame:
     """Read delivered CSV files with a header row into the scanned form.
 
     Quoted fields may hold doubled quotes and line breaks; ``multiline=False``
     lets Spark split large files when no field spans lines. Columns are picked
-    by name, so column order in the files is free and extra columns are
+    by name in each file, so column order is free and extra columns are
     ignored. Every field is read as text. When the files carry no position
     column, ``row_pos`` follows file name, then position within the file.
     """
     reader = (spark.read.option("header", True).option("multiLine", multiline)
               .option("escape", '"').option("quote", '"')
-              .option("inferSchema", False).option("nullValue", None)
-              .option("emptyValue", "").option("mode", "PERMISSIVE"))
-    raw = reader.csv(paths)
-    missing = [c for c in CATALOG_FIELDS if c not in raw.columns]
-    for c in missing:
-        raw = raw.withColumn(c, F.lit(None).cast("string"))
-    if order_column and order_column in raw.columns:
+              .option("inferSchema", False).option("emptyValue", "")
+              .option("mode", "PERMISSIVE"))
+    keep = CATALOG_FIELDS + ([order_column] if order_column else [])
+    parts = []
+    for _, files in csv_layouts(spark, paths):
+        raw = reader.csv(files)
+        cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in keep]
+        parts.append(raw.select(*cols, F.col("_metadata.file_path").alias("_file"),
+                                F.col("_metadata.file_block_start").alias("_block"),
+                                F.monotonically_increasing_id().alias("_seq")))
+    raw = parts[0]
+    for part in parts[1:]:
+        raw = raw.unionByName(part)
+    if order_column:
         raw = raw.withColumn("row_pos", F.col(order_column).cast("bigint"))
     else:
         from reelstar.operators.keys import dense_ids
-        raw = (raw.withColumn("_file", F.col("_metadata.file_path"))
-               .withColumn("_block", F.col("_metadata.file_block_start"))
-               .withColumn("_seq", F.monotonically_increasing_id()))
-        raw = dense_ids(raw, ["_file", "_block", "_seq"], "row_pos", start=0)
+        # Each input split is one bucket: its rows are numbered in read order.
+        raw = dense_ids(raw, ["_file", "_block", "_seq"], "row_pos", start=0,
+                        bucket=F.struct(F.col("_file"), F.col("_block")))
     return scan_feed(raw)
 
 
