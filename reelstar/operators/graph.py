@@ -12,36 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.lookup import BROADCAST_MAX_ROWS
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+
 
 def bfs_hops(members: DataFrame, node: str, group: str, sources: DataFrame,
              max_rounds: int | None = None) -> DataFrame:
     """``node`` and ``hops`` for every node reachable from ``sources``.
 
     ``members`` holds (node, group) pairs; ``sources`` one column ``node``.
-    Sources have hops 0. The loop runs on the driver once per round and
-    stops when a round finds no new node; only counts come back.
+    Sources have hops 0. The membership pairs are stored twice, partitioned
+    by node and by group, so a round shuffles only the frontier, which is
+    broadcast when its counted size allows. The loop runs on the driver once
+    per round and stops when a round finds no new node; only counts come back.
     """
     pairs = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
-    pairs = pairs.checkpoint()
+    by_node = pairs.repartition(node).checkpoint()
+    by_group = pairs.repartition(group).checkpoint()
     visited = sources.select(node).where(F.col(node).isNotNull()).distinct() \
         .withColumn("hops", F.lit(0)).checkpoint()
-    frontier = visited
-    seen_groups = pairs.select(group).limit(0).checkpoint()
+    frontier, n_frontier = visited, visited.count()
+    seen_groups = by_group.select(group).limit(0).checkpoint()
     hops = 0
-    while True:
+    while n_frontier > 0 and (max_rounds is None or hops < max_rounds):
         hops += 1
-        if max_rounds is not None and hops > max_rounds:
-            break
-        groups = (frontier.select(node).join(pairs, node).select(group).distinct()
+        front = _small(frontier.select(node), n_frontier)
+        groups = (by_node.join(front, node, "left_semi").select(group).distinct()
                   .join(seen_groups, group, "left_anti")).checkpoint()
-        if groups.isEmpty():
+        n_groups = groups.count()
+        if n_groups == 0:
             break
-        seen_groups = seen_groups.unionByName(groups).checkpoint()
-        reached = (groups.join(pairs, group).select(node).distinct()
+        reached = (by_group.join(_small(groups, n_groups), group, "left_semi").select(node).distinct()
                    .join(visited.select(node), node, "left_anti")
                    .withColumn("hops", F.lit(hops))).checkpoint()
-        if reached.isEmpty():
-            break
+        n_frontier = reached.count()
+        seen_groups = seen_groups.unionByName(groups).checkpoint()
         visited = visited.unionByName(reached).checkpoint()
         frontier = reached
     return visited.select(node, F.col("hops").cast("int").alias("hops"))

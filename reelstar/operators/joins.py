@@ -31,8 +31,9 @@ def anti_join_not_in(spark: SparkSession, left: DataFrame, right: DataFrame, key
 
     A null anywhere in the list makes the test unknown for every row, so the
     result is empty; an empty list keeps every row. The null check is an
-    uncorrelated subquery evaluated once, and the membership test a plain
-    anti join, so the right side is never broadcast unless it is small.
+    uncorrelated subquery evaluated once, and the membership test an anti
+    join against the distinct right keys (combined map-side, so a hot key
+    costs one row per task), never a broadcast unless the keys are small.
     """
     rk = right_key or key
     return spark.sql(
@@ -40,7 +41,7 @@ def anti_join_not_in(spark: SparkSession, left: DataFrame, right: DataFrame, key
         SELECT l.* FROM {{l}} l
         WHERE NOT EXISTS (SELECT 1 FROM {{r}} r WHERE r.`{rk}` IS NULL)
           AND (l.`{key}` IS NOT NULL OR NOT EXISTS (SELECT 1 FROM {{r}} r2))
-          AND NOT EXISTS (SELECT 1 FROM {{r}} r3 WHERE r3.`{rk}` = l.`{key}`)
+          AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT `{rk}` FROM {{r}}) r3 WHERE r3.`{rk}` = l.`{key}`)
         """,
         l=left, r=right,
     )

@@ -37,7 +37,9 @@ def running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column
     The rows are shuffled once, by bucket, for the numbering; the bucket
     totals are a map-side combined count of the same input (a shuffled
     upstream is reused, not recomputed), ranked by a window over the table of
-    totals, which has one row per bucket and is broadcast back.
+    totals, which has one row per non-empty bucket. That table is joined back
+    on the bucket key, the same partitioning the numbering window needs, so
+    the join adds no exchange; adaptive execution broadcasts it when small.
     """
     names = list(weights)
     b = bucket if bucket is not None else _bucket_expr(order_cols, bucket_rows)
@@ -51,7 +53,7 @@ def running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column
     starts = totals.select("_bk", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).cast("bigint")
                                     .alias(f"_bs{i}") for i in range(len(names))])
     within = Window.partitionBy("_bk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = tagged.join(F.broadcast(starts), "_bk", "left")
+    out = tagged.join(starts, "_bk", "left")
     for i, n in enumerate(names):
         out = out.withColumn(n, (F.col(f"_bs{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0)))
                              .cast("bigint"))
