@@ -91,6 +91,19 @@ def feed_duplicate_lines(spark, tables_dir):
     return feed_views.duplicate_lines(_feed(spark, tables_dir))
 
 
+def title_relinks(spark, tables_dir):
+    return feed_views.title_relinks(_feed(spark, tables_dir))
+
+
+def late_lines_per_file(spark, tables_dir):
+    feed = read_feed(spark, os.path.join(tables_dir, "title_feed.parquet"), keep=["source_file", "ingested_at"])
+    return feed_views.late_lines_per_file(feed)
+
+
+def feed_field_profile(spark, tables_dir):
+    return feed_views.feed_field_profile(spark.read.parquet(os.path.join(tables_dir, "title_feed.parquet")))
+
+
 def lookup_join(spark, tables_dir):
     return feed_views.title_lookup(_feed(spark, tables_dir))
 

@@ -168,3 +168,68 @@ SELECT full_name,
             THEN replace(substr(full_name, strpos(full_name, ' ') + 1), ' ', '') ELSE '' END AS last_name
 FROM n
 """
+
+
+# ---------------------------------------------------------------- feed monitoring
+
+# Lines whose added date lies this many days or more before landing are late.
+LATE_AFTER_DAYS = 45
+
+
+def title_relinks(scanned: DataFrame) -> DataFrame:
+    """row_pos, show_id, linked_show_id and title of lines whose credits the
+    title lookup sends to another line (a later line with the same title).
+
+    This sizes the cost of linking facts by title text: every such line's
+    credits are counted under another title's id.
+    """
+    from reelstar.plans.star import surrogate_keys
+    ids = surrogate_keys(scanned).join(title_links(scanned), "row_pos")
+    return (ids.where(F.col("show_id_by_title").isNotNull() & (F.col("show_id_by_title") != F.col("show_id")))
+            .join(scanned.select("row_pos", "title"), "row_pos")
+            .select("row_pos", "show_id", F.col("show_id_by_title").alias("linked_show_id"), "title"))
+
+
+def late_lines_per_file(scanned: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """source_file, lines, dated_lines, late_lines and late_share per delivered file.
+
+    A line is late when its parsed added date lies ``days`` or more days before
+    the day it landed; undated lines are not judged. Needs ``source_file`` and
+    ``ingested_at`` kept on the scanned feed.
+    """
+    d = parse_date(F.col("date_added"))
+    lag = F.datediff(F.to_date(F.col("ingested_at")), d)
+    counted = scanned.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(d).alias("dated_lines"),
+        F.sum(F.when(lag >= days, 1).otherwise(0)).cast("bigint").alias("late_lines"))
+    share = F.when(F.col("dated_lines") > 0, F.col("late_lines") / F.col("dated_lines"))
+    return counted.select("source_file", "lines", "dated_lines", "late_lines", F.round(share, 4).alias("late_share"))
+
+
+def feed_field_profile(raw: DataFrame) -> DataFrame:
+    """field, lines, missing, tokens and distinct_estimate per catalogue field.
+
+    ``raw`` is the feed before scanning. ``missing`` counts nulls after the
+    missing-value tokens are read as null; ``tokens`` counts the values that
+    were such tokens. One pass: the fields are unpivoted into (field, value)
+    rows and aggregated per field with map-side combining.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+                      for c in CATALOG_FIELDS])
+    long = raw.select(F.explode(pairs).alias("_p")).select("_p.field", "_p.value")
+    is_token = F.col("value").isin(NA_TOKENS)
+    return long.groupBy("field").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(F.col("value").isNull() | is_token, 1).otherwise(0)).cast("bigint").alias("missing"),
+        F.sum(F.when(is_token, 1).otherwise(0)).cast("bigint").alias("tokens"),
+        F.approx_count_distinct(F.when(~is_token, F.col("value")), 0.01).cast("double").alias("distinct_estimate"))
+
+
+TITLE_RELINKS_SQL = f"""
+WITH f AS ({CSV_SCAN_SQL}),
+k AS (SELECT row_pos, title, row_number() OVER (ORDER BY row_pos) - 1 AS show_id FROM f),
+l AS (SELECT title, max(show_id) AS sid FROM k WHERE title IS NOT NULL GROUP BY title)
+SELECT k.row_pos, k.show_id, l.sid AS linked_show_id, k.title FROM k JOIN l ON k.title = l.title
+WHERE l.sid <> k.show_id
+"""
