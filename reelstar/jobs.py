@@ -415,6 +415,10 @@ def costar_distance(spark, tables_dir):
     return costars.costar_distance(_credits(spark, tables_dir), _actors(spark, tables_dir))
 
 
+def costar_components(spark, tables_dir):
+    return costars.costar_components(_credits(spark, tables_dir))
+
+
 def business_questions(spark, tables_dir):
     return pipeline.business_questions(_titles(spark, tables_dir), _actors(spark, tables_dir),
                                        _credits(spark, tables_dir))

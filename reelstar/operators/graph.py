@@ -53,3 +53,26 @@ def bfs_hops(members: DataFrame, node: str, group: str, sources: DataFrame,
         visited = visited.unionByName(reached).checkpoint()
         frontier = reached
     return visited.select(node, F.col("hops").cast("int").alias("hops"))
+
+
+def connected_components(members: DataFrame, node: str, group: str, out: str = "component") -> DataFrame:
+    """``node`` and ``out``, the smallest node of its connected component.
+
+    Nodes are linked through shared groups. Each round gives every group the
+    smallest label of its members and every node the smallest label of its
+    groups (both are map-side combined ``min`` aggregates, so a group holding
+    a third of all rows is reduced before the shuffle); rounds stop when no
+    label falls. Labels are checkpointed each round.
+    """
+    pairs = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
+    by_node = pairs.repartition(node).checkpoint()
+    by_group = pairs.repartition(group).checkpoint()
+    labels = by_node.groupBy(node).agg(F.min(F.col(node)).alias("_l")).checkpoint()
+    while True:
+        group_labels = by_node.join(labels, node).groupBy(group).agg(F.min("_l").alias("_gl"))
+        fresh = by_group.join(group_labels, group).groupBy(node).agg(F.min("_gl").alias("_l")).checkpoint()
+        fell = fresh.alias("n").join(labels.alias("o"), node).where(F.col("n._l") < F.col("o._l")).limit(1)
+        labels = fresh
+        if fell.isEmpty():
+            break
+    return labels.select(node, F.col("_l").alias(out))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.aggregates import count_distinct_having
-from reelstar.operators.graph import bfs_hops
+from reelstar.operators.graph import bfs_hops, connected_components
 
 # The anchor actor of the co-star questions.
 ANCHOR_FIRST, ANCHOR_LAST = "Marisol", "Venkaro"
@@ -131,6 +131,12 @@ def costar_distance(credits: DataFrame, actors: DataFrame) -> DataFrame:
     return bfs_hops(title_actor_pairs(credits), "actor_id", "show_id", sources)
 
 
+def costar_components(credits: DataFrame) -> DataFrame:
+    """actor_id and component (the smallest actor id it is linked to through
+    any chain of shared titles) for every credited actor."""
+    return connected_components(title_actor_pairs(credits), "actor_id", "show_id")
+
+
 def actors_on_several_titles(credits: DataFrame) -> DataFrame:
     """actor_id and titles for actors credited on more than one distinct title."""
     return count_distinct_having(credits, "actor_id", "show_id", "titles")

@@ -57,3 +57,32 @@ def test_fresh_star_has_no_orphans_or_repeated_keys(spark, sf01):
         assert df.select(key).distinct().count() == n
         ids = sorted(r[0] for r in df.select(key).collect())
         assert ids == list(range(ids[0], ids[0] + n))
+
+
+def test_costar_components_match_union_find(spark, odd):
+    c = pd.read_parquet(f"{odd}/dw_credits.parquet").dropna(subset=["show_id", "actor_id"])
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_show = {}
+    for r in c.itertuples():
+        a = int(r.actor_id)
+        find(a)
+        if r.show_id in by_show:
+            ra, rb = find(a), find(by_show[r.show_id])
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        else:
+            by_show[r.show_id] = a
+    members = {}
+    for a in parent:
+        members.setdefault(find(a), []).append(a)
+    want = {a: min(ms) for ms in members.values() for a in ms}
+    got = {r.actor_id: r.component for r in jobs.costar_components(spark, odd).collect()}
+    assert got == want

@@ -12,7 +12,7 @@ WRITERS = {"build_star", "external_lookup", "enrich_actors", "keyed_update", "ru
 FOLDING = {"ascii_fold_names", "request_keys", "label_model", "external_lookup", "enrich_actors",
            "keyed_update", "run_catalog_jobs"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in {"costar_distance"})
+              if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in {"costar_distance", "costar_components"})
 
 
 def plan_text(df):
