@@ -36,5 +36,6 @@ def integer_percent(n: Column, prev: Column) -> Column:
 
 
 def real_percent(n: Column, prev: Column, places: int = 2) -> Column:
-    """100 * (n - prev) / prev as a double, rounded half to even."""
-    return F.bround((F.lit(100.0) * (n - prev)) / prev, places)
+    """100 * (n - prev) / prev as a double, rounded half to even; null for a
+    zero divisor."""
+    return F.bround(F.try_divide(F.lit(100.0) * (n - prev), prev), places)

@@ -14,26 +14,27 @@ def explode_list(df: DataFrame, list_col: Column, pos: str, item: str,
             .withColumn(pos, F.coalesce(F.col(pos), F.lit(0)).cast("int")))
 
 
-def first_positions(df: DataFrame, list_col: Column, pos: str, item: str, keep: list[str]) -> DataFrame:
-    """One row per distinct item of each list with the position of its first
-    occurrence in that list; a null list gives one null item at position 0.
-
-    Repeats inside one list are removed before any shuffle, so a later
-    grouping by item sees each (row, item) once.
-    """
-    arr = F.coalesce(list_col, F.array(F.lit(None).cast("string")))
-    exploded = df.select(*keep, arr.alias("_arr"), F.explode(F.array_distinct(arr)).alias(item))
-    return exploded.select(*keep, item, F.coalesce(F.array_position(F.col("_arr"), F.col(item)) - 1, F.lit(0))
-                           .cast("int").alias(pos))
-
-
-def first_seen_rows(items: DataFrame, value: str, row: str, pos: str,
-                    first_row: str, first_pos: str) -> DataFrame:
-    """One row per distinct ``value`` with the row and position of its first
-    appearance, for inputs holding each (row, value) once.
-
-    Plain ``min`` and ``min_by`` aggregate in a hash table and combine
-    map-side, so a value held by a third of all rows is reduced before the
-    shuffle.
+# Bits of the packed first-appearance key given to the position in a list;
+# the row position takes the remaining 39 bits of a non-negative long.
+POS_BITS = 24
+ROW_LIMIT = 1 << (63 - POS_BITS)
+
+
+def first_seen(items: DataFrame, value: str, row: str, pos: str,
+               first_row: str, first_pos: str) -> DataFrame:
+    """One row per distinct ``value`` (null is one value) with the row and
+    list position of its first appearance.
+
+    (row, pos) is packed into one long in the same order, so a plain ``min``
+    finds the first appearance in a hash aggregate that combines map-side:
+    a value held by a third of all rows is reduced inside each task before
+    the shuffle. A row or position beyond the packing's range stops the job
+    with an error rather than giving a wrong answer.
     """
-    return items.groupBy(value).agg(F.min(row).alias(first_row), F.min_by(pos, row).alias(first_pos))
+    r, p = F.col(row).cast("bigint"), F.col(pos).cast("bigint")
+    fits = (r >= 0) & (r < ROW_LIMIT) & (p >= 0) & (p < (1 << POS_BITS))
+    packed = F.when(fits, F.shiftleft(r, POS_BITS) + p).otherwise(
+        F.raise_error(F.lit("first_seen: row or position outside the packed key range")).cast("bigint"))
+    firsts = items.groupBy(value).agg(F.min(packed).alias("_k"))
+    return firsts.select(value, F.shiftright(F.col("_k"), POS_BITS).alias(first_row),
+                         (F.col("_k") % (1 << POS_BITS)).cast("int").alias(first_pos))

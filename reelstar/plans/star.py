@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import first_name, last_name, split_list
-from reelstar.operators.explode import explode_list, first_positions, first_seen_rows
+from reelstar.operators.explode import explode_list, first_seen
 from reelstar.operators.keys import dense_ids, running_sums
 from reelstar.operators.lookup import broadcast_if_small, last_by_key
 from reelstar.sources.feed import conform_feed
@@ -50,9 +50,8 @@ def split_field(scanned: DataFrame, field: str, pos: str, item: str,
 def first_items(scanned: DataFrame, field: str, value: str, null_item: str | None = None) -> DataFrame:
     """Distinct items of ``field`` with first_row_pos and first_pos of their
     first appearance (row_pos, then position in the list)."""
-    col = F.col(field) if null_item is None else F.coalesce(F.col(field), F.lit(null_item))
-    items = first_positions(scanned, split_list(col), "pos", value, ["row_pos"])
-    return first_seen_rows(items, value, "row_pos", "pos", "first_row_pos", "first_pos")
+    items = split_field(scanned, field, "pos", value, null_item)
+    return first_seen(items, value, "row_pos", "pos", "first_row_pos", "first_pos")
 
 
 def number_members(seen: DataFrame, value: str, id_col: str, out_value: str) -> DataFrame:
