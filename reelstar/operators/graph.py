@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.lookup import BROADCAST_MAX_ROWS
+from reelstar.session import checkpoint_root
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -29,6 +30,7 @@ def bfs_hops(members: DataFrame, node: str, group: str, sources: DataFrame,
     broadcast when its counted size allows. The loop runs on the driver once
     per round and stops when a round finds no new node; only counts come back.
     """
+    checkpoint_root(members.sparkSession)
     pairs = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     by_node = pairs.repartition(node).checkpoint()
     by_group = pairs.repartition(group).checkpoint()
@@ -64,6 +66,7 @@ def connected_components(members: DataFrame, node: str, group: str, out: str = "
     a third of all rows is reduced before the shuffle); rounds stop when no
     label falls. Labels are checkpointed each round.
     """
+    checkpoint_root(members.sparkSession)
     pairs = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     by_node = pairs.repartition(node).checkpoint()
     by_group = pairs.repartition(group).checkpoint()
