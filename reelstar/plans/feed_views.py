@@ -183,10 +183,9 @@ def title_relinks(scanned: DataFrame) -> DataFrame:
     This sizes the cost of linking facts by title text: every such line's
     credits are counted under another title's id.
     """
-    from reelstar.plans.star import surrogate_keys
-    ids = surrogate_keys(scanned).join(title_links(scanned), "row_pos")
+    from reelstar.plans.star import numbered_titles
+    ids = numbered_titles(scanned)
     return (ids.where(F.col("show_id_by_title").isNotNull() & (F.col("show_id_by_title") != F.col("show_id")))
-            .join(scanned.select("row_pos", "title"), "row_pos")
             .select("row_pos", "show_id", F.col("show_id_by_title").alias("linked_show_id"), "title"))
 
 

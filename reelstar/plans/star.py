@@ -122,12 +122,22 @@ def _ids(collected: Column, tag: int) -> Column:
     return F.transform(F.filter(collected, lambda s: s["f"] == tag), lambda s: s["id"])
 
 
+def numbered_titles(scanned: DataFrame) -> DataFrame:
+    """row_pos, title, show_id and show_id_by_title: each line's own id and the
+    id of the last line with the same exact title (null for a null title).
+
+    The title rides through the numbering pass, so linking needs one grouped
+    max and one join on title, not a join back on row_pos.
+    """
+    ids = dense_ids(scanned.select("row_pos", "title"), ["row_pos"], "show_id", start=0)
+    last = last_by_key(ids, "title", "show_id", "row_pos", "show_id_by_title")
+    return ids.join(last, "title", "left").select("row_pos", "title", "show_id", "show_id_by_title")
+
+
 def title_links(scanned: DataFrame) -> DataFrame:
     """row_pos and show_id_by_title: the show_id of the last line with the same
     exact title; a null title gives null."""
-    ids = surrogate_keys(scanned).join(scanned.select("row_pos", "title"), "row_pos")
-    last = last_by_key(ids, "title", "show_id", "row_pos", "show_id_by_title")
-    return scanned.select("row_pos", "title").join(last, "title", "left").select("row_pos", "show_id_by_title")
+    return numbered_titles(scanned).select("row_pos", "show_id_by_title")
 
 
 def fact_title(scanned: DataFrame, genres: DataFrame | None = None,

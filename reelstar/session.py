@@ -43,9 +43,10 @@ _PRIVATE_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test run), one private folder
-    per application is created and registered as the checkpoint directory, so
-    reliable checkpoints and written intermediate tables still have a home.
+    When the session names none and runs with a local master (a laptop or a
+    test run), one private folder per application is created and registered
+    as the checkpoint directory. On a cluster the setting is required, since
+    a folder on one machine is not visible to the executors.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -54,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             root = None
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
     if not root:
         app = sc.applicationId
         root = _PRIVATE_ROOTS.get(app)
