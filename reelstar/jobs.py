@@ -190,7 +190,8 @@ def external_lookup(spark, tables_dir):
 def enrich_actors(spark, tables_dir):
     actors = star.dim_actor(_feed(spark, tables_dir))
     return enrich.enrich_actors(spark, actors, _responses(spark, tables_dir),
-                                scratch_path(spark, "label_answers"), scratch_path(spark, "dim_actor_labelled"))
+                                scratch_path(spark, "label_answers"), scratch_path(spark, "dim_actor_labelled"),
+                                scratch_path(spark, "actor_request_keys"))
 
 
 def keyed_update(spark, tables_dir):

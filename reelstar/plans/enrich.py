@@ -73,15 +73,19 @@ def store_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFra
 
 
 def enrich_actors(spark: SparkSession, actors: DataFrame, responses: DataFrame,
-                  answers_path: str, out_path: str) -> DataFrame:
+                  answers_path: str, out_path: str, keys_path: str | None = None) -> DataFrame:
     """Label every actor and write the labelled table as a new snapshot.
 
     Adds the gender column when the table lacks one; every label is
     recomputed from the stored answers, so a rerun overwrites nothing but
-    produces the same labels.
+    produces the same labels. With ``keys_path`` the name-to-key table is
+    stored once too, so names are folded once however often they are joined.
     """
     actors = ensure_column(actors, "gender")
     keys = name_keys(actors)
+    if keys_path is not None:
+        write_once(spark, keys, keys_path)
+        keys = spark.read.parquet(keys_path)
     stored = store_answers(spark, external_lookup(actors, responses, keys), answers_path)
     labels = stored.select(F.col("request_key").alias("_rk"),
                            label_or_fallback(F.col("status"), F.col("body")).alias("label"))

@@ -44,7 +44,8 @@ def run_catalog_jobs(spark: SparkSession, scanned_feed: DataFrame, responses: Da
     dims = {n: spark.read.parquet(loc[n]) for n in STAR_TABLES}
     actors_path = os.path.join(out_root, "dim_actor_labelled")
     actors = enrich_actors(spark, dims["dim_actor"], responses,
-                           os.path.join(out_root, "label_answers"), actors_path)
+                           os.path.join(out_root, "label_answers"), actors_path,
+                           os.path.join(out_root, "actor_request_keys"))
     titles, credits = dims["dim_title"], dims["fact_title"]
     genres, countries = dims["dim_genre"], dims["dim_country"]
     outputs = {
