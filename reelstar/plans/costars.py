@@ -142,7 +142,7 @@ def actors_on_several_titles(credits: DataFrame) -> DataFrame:
     return count_distinct_having(credits, "actor_id", "show_id", "titles")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 FREQUENT_COSTARS_ANCHOR_LABEL_SQL = """
 SELECT a1.first_name, a1.last_name

@@ -82,7 +82,7 @@ def name_parts(scanned: DataFrame) -> DataFrame:
                         request_key(F.col("full_name")).alias("request_key"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def _scan_sql(col: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)

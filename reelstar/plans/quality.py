@@ -170,7 +170,7 @@ def quality_scorecard(titles, credits, actors, genres, countries) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 INVALID_DURATIONS_SQL = """
 SELECT show_id, duration FROM dw_titles

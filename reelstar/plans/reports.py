@@ -153,7 +153,7 @@ def top_tv_growth_year(titles: DataFrame, integer: bool = True, drop_nulls: bool
                    F.desc("percent_increase"), F.asc_nulls_last("year"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 MODE_MONTH_SQL = """
 SELECT CAST(month(date_added) AS INTEGER) AS month, count(*) AS num_releases
