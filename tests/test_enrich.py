@@ -49,3 +49,20 @@ def test_keyed_update(spark, odd):
         want.append((r.actor_id, r.full_name, r.first_name, r.last_name, g))
     got = [tuple(r) for r in jobs.keyed_update(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_resolve_keys_asks_once_per_distinct_key(spark):
+    import pandas as pd
+
+    from reelstar.plans.enrich import resolve_keys
+
+    def stub(keys: pd.Series) -> pd.DataFrame:
+        # A made-up service: even-length keys are labelled, the rest fail.
+        ok = keys.str.len() % 2 == 0
+        body = keys.map(lambda k: '{"data": {"FGNL": {"gender": "female"}}}')
+        return pd.DataFrame({"status": ok.map({True: 200, False: 500}), "body": body.where(ok, None)})
+
+    keys = spark.createDataFrame([("Ana+Lima",), ("Bo",), ("Ana+Lima",), ("Eve",), ("",)], "k string")
+    got = resolve_keys(keys, stub, partitions=3).collect()
+    assert sorted(r.lookup_key for r in got) == ["", "Ana+Lima", "Bo", "Eve"]
+    assert {r.lookup_key: r.status for r in got} == {"Ana+Lima": 200, "Bo": 200, "Eve": 500, "": 200}

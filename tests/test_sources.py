@@ -52,3 +52,11 @@ def test_write_once_and_helpers(spark, tmp_path):
     updates = spark.createDataFrame([(2, "z"), (3, "w")], "uk long, nv string")
     got = sorted(tuple(r) for r in update_by_key(df, F.col("k"), updates, "uk", "v", "nv").collect())
     assert got == [(1, "a"), (2, "z")]
+
+
+def test_read_feed_csv_without_multiline(spark, tmp_path):
+    # Made-up single-line rows, so the files may be split.
+    text = "title,cast,duration\nOne,\"A B, C D\",90 min\nTwo,,NA\n"
+    (tmp_path / "f.csv").write_text(text, encoding="utf-8")
+    rows = sorted((r.row_pos, r.title, r.cast, r.duration) for r in read_feed_csv(spark, str(tmp_path), multiline=False).collect())
+    assert rows == [(0, "One", "A B, C D", "90 min"), (1, "Two", None, None)]
