@@ -41,8 +41,37 @@ def start_label_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
     return writer.start()
 
 
-def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """lookup_key, status, label and fetched_at of each key's current answer."""
-    merged = latest_answers(spark.read.parquet(table_dir))
+def _answers(spark: SparkSession, table_dir: str, base_dir: str | None) -> DataFrame:
+    changes = spark.read.parquet(table_dir)
+    if base_dir is None:
+        return changes
+    base = spark.read.parquet(base_dir)
+    covered = base.agg(F.max("batch_id")).first()[0]
+    if covered is not None:
+        # batch_id is the partition column: older batches are pruned, not read.
+        changes = changes.where(F.col("batch_id") > F.lit(covered))
+    return base.unionByName(changes)
+
+
+def current_labels(spark: SparkSession, table_dir: str, base_dir: str | None = None) -> DataFrame:
+    """lookup_key, status, label and fetched_at of each key's current answer.
+
+    With ``base_dir`` (a compaction of the table), only batches newer than
+    the base are read besides it.
+    """
+    merged = latest_answers(_answers(spark, table_dir, base_dir))
     return merged.select("lookup_key", "status",
                          label_or_fallback(F.col("status"), F.col("body")).alias("label"), "fetched_at")
+
+
+def compact_labels(spark: SparkSession, table_dir: str, out_dir: str, base_dir: str | None = None) -> str:
+    """Write one answer per key, as of the newest batch read, to ``out_dir``.
+
+    The result is a new base for ``current_labels``; the stream keeps
+    appending to ``table_dir``, and nothing is removed. Returns ``out_dir``.
+    """
+    answers = _answers(spark, table_dir, base_dir)
+    newest = answers.agg(F.max("batch_id")).first()[0]
+    latest = latest_answers(answers).withColumn("batch_id", F.lit(newest).cast("bigint"))
+    latest.write.mode("errorifexists").partitionBy("batch_id").parquet(out_dir)
+    return out_dir

@@ -60,3 +60,20 @@ def test_month_counts_include_late_lines(spark, sf01, dirs):
     got = {(r.year, r.month): r.titles for r in current_month_counts(spark, out).collect()}
     want = {(r.year, r.month): r.titles for r in month_counts(raw).collect()}
     assert got == want
+
+
+def test_label_compaction_then_more_batches(spark, odd, dirs, tmp_path):
+    from reelstar.streaming.labels import compact_labels
+    landing, out, ckpt = dirs
+    raw = spark.read.parquet(os.path.join(odd, "label_responses.parquet"))
+    by_day = raw.withColumn("_day", F.to_date("fetched_at"))
+    base = None
+    for i, _ in enumerate(_deliver(by_day, "_day", landing, waves=4)):
+        start_label_upsert(spark, landing, out, ckpt).awaitTermination()
+        if i == 1:
+            base = compact_labels(spark, out, str(tmp_path / "base1"))
+    got = {r.lookup_key: (r.status, r.label) for r in current_labels(spark, out, base).collect()}
+    want = {r.lookup_key: (r.status, r.label) for r in lookup_fallback(raw).collect()}
+    assert got == want
+    again = compact_labels(spark, out, str(tmp_path / "base2"), base)
+    assert {r.lookup_key: (r.status, r.label) for r in current_labels(spark, out, again).collect()} == want
