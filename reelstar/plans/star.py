@@ -149,30 +149,33 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
     trailing separator gets the '' member's id. Stored dimensions may be
     passed in; otherwise they are derived from the same feed.
 
-    Plan: one bucketed pass numbers the lines and gives each its offset in
-    the fact (running sum of genres x countries x actors); a grouped max
-    links each title to its last line; one explode turns the three lists into
-    tagged items, which are matched to their dimension (the small genre and
-    country tables broadcast after a size check, the actor table by a shuffle
-    join) and grouped back per line into id arrays. The cross product is then
-    generated inside each line, and the fact id needs no sort.
+    Plan: on a narrow table of line attributes, one bucketed pass numbers the
+    lines and gives each its offset in the fact (running sum of genres x
+    countries x actors), and a grouped max links each title to its last line.
+    Separately, one explode turns the three lists into tagged items carrying
+    only their line and position; they are matched to their dimension (the
+    small genre and country tables broadcast after a size check, the actor
+    table by a shuffle join) and grouped back per line into id arrays, which
+    meet the line attributes in one join on row_pos. The cross product is
+    then generated inside each line, and the fact id needs no sort.
     """
     genres = dim_genre(scanned) if genres is None else genres
     countries = dim_country(scanned) if countries is None else countries
     actors = dim_actor(scanned) if actors is None else actors
 
     g, c, a = (split_list(F.col(x)) for x in ("listed_in", "country", "cast"))
-    lines = scanned.select("row_pos", "title", g.alias("_g"), c.alias("_c"), a.alias("_a"),
-                           _n_items(g).alias("_ng"), _n_items(c).alias("_nc"), _n_items(a).alias("_na"))
+    # Line attributes on a narrow table: sizes, own number, fact offset, title link.
+    lines = scanned.select("row_pos", "title", _n_items(g).alias("_ng"), _n_items(c).alias("_nc"),
+                           _n_items(a).alias("_na"))
     lines = running_sums(lines, ["row_pos"], {"_sid": None,
                                               "_start": F.col("_ng") * F.col("_nc") * F.col("_na")})
     last = last_by_key(lines, "title", "_sid", "row_pos", "show_id")
-    lines = lines.join(last, "title", "left").drop("title", "_sid")
+    lines = lines.join(last, "title", "left").select("row_pos", "show_id", "_start", "_ng", "_nc", "_na")
 
-    attrs = ["row_pos", "show_id", "_start", "_ng", "_nc", "_na"]
-    items = lines.select(*attrs, F.explode(F.concat(_tagged(F.col("_g"), _GENRE), _tagged(F.col("_c"), _COUNTRY),
-                                                    _tagged(F.col("_a"), _ACTOR))).alias("_it"))
-    items = items.select(*attrs, F.col("_it.f").alias("f"), F.col("_it.p").alias("p"), F.col("_it.v").alias("v"))
+    # Items straight from the scan, carrying only their line and position.
+    items = scanned.select("row_pos", F.explode(F.concat(_tagged(g, _GENRE), _tagged(c, _COUNTRY),
+                                                         _tagged(a, _ACTOR))).alias("_it"))
+    items = items.select("row_pos", F.col("_it.f").alias("f"), F.col("_it.p").alias("p"), F.col("_it.v").alias("v"))
 
     def side(dim, value, key, tag):
         return dim.select(F.lit(tag).alias("_f"), F.col(value).alias("_v"), F.col(key).alias("id")) \
@@ -184,12 +187,12 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
     on_small = items.where(F.col("f") != _ACTOR).join(
         small, (F.col("f") == F.col("_f")) & (F.col("v") == F.col("_v")), "left")
     on_big = items.where(F.col("f") == _ACTOR).join(big, F.col("v") == F.col("_v"), "left")
-    matched = on_small.select(*attrs, "f", "p", "id").unionByName(on_big.select(*attrs, "f", "p", "id"))
+    matched = on_small.select("row_pos", "f", "p", "id").unionByName(on_big.select("row_pos", "f", "p", "id"))
 
-    per_line = matched.groupBy(*attrs).agg(
-        F.array_sort(F.collect_list(F.struct("f", "p", "id"))).alias("_ids"))
-    per_line = per_line.select(*attrs, _ids(F.col("_ids"), _GENRE).alias("_gi"),
+    per_line = matched.groupBy("row_pos").agg(F.array_sort(F.collect_list(F.struct("f", "p", "id"))).alias("_ids"))
+    per_line = per_line.select("row_pos", _ids(F.col("_ids"), _GENRE).alias("_gi"),
                                _ids(F.col("_ids"), _COUNTRY).alias("_ci"), _ids(F.col("_ids"), _ACTOR).alias("_ai"))
+    per_line = per_line.join(lines, "row_pos")
     gx = per_line.select("*", F.posexplode("_gi").alias("_gp", "listed_in_id"))
     cx = gx.select("*", F.posexplode("_ci").alias("_cp", "country_id"))
     ax = cx.select("*", F.posexplode("_ai").alias("_ap", "actor_id"))
