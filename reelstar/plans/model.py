@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.text import first_name
 from reelstar.plans.enrich import lookup_fallback, name_keys
+from reelstar.session import checkpoint_root
 
 LABELS = ["female", "male"]
 
@@ -39,7 +40,11 @@ def _vote(labelled: DataFrame, key: str, out: str) -> DataFrame:
 def fit_predict(names: DataFrame, training: DataFrame) -> DataFrame:
     """full_name and predicted for every name in ``names`` (column full_name)."""
     keyed = _features(name_keys(names))
-    known = keyed.join(training, keyed["request_key"] == training["lookup_key"], "left").drop("lookup_key")
+    # Every vote and the final scoring read this table: store it once, so
+    # names are folded once and the plan's lineage stops here.
+    checkpoint_root(names.sparkSession)
+    known = keyed.join(training, keyed["request_key"] == training["lookup_key"], "left").drop("lookup_key") \
+        .checkpoint()
     labelled = known.where(F.col("label").isNotNull())
     by_first = _vote(labelled, "_fn", "_p1")
     by_suffix = _vote(labelled, "_sfx", "_p2")
