@@ -91,3 +91,19 @@ def test_dense_ids_with_gaps(spark):
     df = spark.createDataFrame([(p,) for p in [10, 3, 1_000_000, 7, 2_500_000]], "row_pos long")
     got = {r.row_pos: r.k for r in dense_ids(df, ["row_pos"], "k", start=1, bucket_rows=1000).collect()}
     assert got == {3: 1, 7: 2, 10: 3, 1_000_000: 4, 2_500_000: 5}
+
+
+def test_not_in_is_three_valued(spark):
+    from reelstar.operators.joins import anti_join, anti_join_not_in
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+
+    def keys(df):
+        return sorted((r.k for r in df.collect()), key=lambda v: (v is None, v))
+
+    empty = spark.createDataFrame([], "k long")
+    plain = spark.createDataFrame([(2,), (2,)], "k long")
+    with_null = spark.createDataFrame([(2,), (None,)], "k long")
+    assert keys(anti_join_not_in(spark, left, empty, "k")) == [1, 2, None]
+    assert keys(anti_join_not_in(spark, left, plain, "k")) == [1]
+    assert keys(anti_join_not_in(spark, left, with_null, "k")) == []
+    assert keys(anti_join(left, with_null, "k")) == [1, None]
