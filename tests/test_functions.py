@@ -107,3 +107,21 @@ def test_not_in_is_three_valued(spark):
     assert keys(anti_join_not_in(spark, left, plain, "k")) == [1]
     assert keys(anti_join_not_in(spark, left, with_null, "k")) == []
     assert keys(anti_join(left, with_null, "k")) == [1, None]
+
+
+def test_conform_to_declared_schema(spark):
+    from reelstar.sources.tables import STAR_SCHEMAS, conform
+    df = spark.createDataFrame([("7", "x", "2019", "2021-07-04", "extra"), ("bad", None, "20x9", "nope", "e")],
+                               "show_id string, title string, release_year string, date_added string, junk string")
+    got = conform(df, STAR_SCHEMAS["dw_titles"])
+    assert got.columns == [f.name for f in STAR_SCHEMAS["dw_titles"].fields]
+    rows = [tuple(r) for r in got.select("show_id", "title", "release_year", "date_added", "rating").collect()]
+    assert rows == [(7, "x", 2019, datetime.date(2021, 7, 4), None), (None, None, None, None, None)]
+
+
+def test_lookup_last_wins_and_keeps_rows(spark):
+    from reelstar.operators.lookup import lookup_last
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "t string")
+    dim = spark.createDataFrame([("a", 1, 10), ("a", 2, 30), ("b", 3, 20), (None, 4, 40)], "t string, id long, pos long")
+    got = [(r.t, r.id_) for r in lookup_last(df, "t", dim, "t", "id", "pos", "id_").collect()]
+    assert sorted(got, key=repr) == sorted([("a", 2), ("a", 2), ("b", 3), (None, None)], key=repr)
