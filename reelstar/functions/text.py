@@ -34,14 +34,16 @@ def first_name(name: Column) -> Column:
     return F.substring_index(name, " ", 1)
 
 
-def last_name(name: Column) -> Column:
-    """Pieces after the first, split at every single space, joined with nothing.
+def last_name(name: Column, sep: str = "") -> Column:
+    """Pieces after the first, split at every single space, joined with ``sep``.
 
-    'Ana de la Vey' gives 'delaVey'; a one-word name or '' gives ''.
+    By default 'Ana de la Vey' gives 'delaVey'; ``sep=' '`` keeps 'de la Vey'.
+    A one-word name or '' gives ''.
     """
     pos = F.instr(name, " ")
+    rest = F.substring(name, pos + 1, 1 << 30)
     return F.when(name.isNull(), F.lit(None).cast("string")).when(
-        pos > 0, F.regexp_replace(F.substring(name, pos + 1, 1 << 30), " ", "")
+        pos > 0, F.replace(rest, F.lit(" "), F.lit(sep))
     ).otherwise(F.lit(""))
 
 

@@ -78,16 +78,17 @@ def cast_names(scanned: DataFrame) -> DataFrame:
     return split_field(scanned, "cast", "pos", "full_name", null_item="").select("full_name").distinct()
 
 
-def dim_actor(scanned: DataFrame) -> DataFrame:
+def dim_actor(scanned: DataFrame, sep: str = "") -> DataFrame:
     """Distinct cast names with 1-based ids, first names and joined last names.
 
     A null cast contributes the member ''. Names are exact text, so case
-    variants are different actors.
+    variants are different actors. Last-name pieces are joined with ``sep``
+    (nothing by default; ' ' keeps the name's own spacing).
     """
     members = number_members(first_items(scanned, "cast", "item", null_item=""), "item", "actor_id", "full_name")
     return members.select("actor_id", "full_name",
                           first_name(F.col("full_name")).alias("first_name"),
-                          last_name(F.col("full_name")).alias("last_name"))
+                          last_name(F.col("full_name"), sep).alias("last_name"))
 
 
 def multi_explode(scanned: DataFrame) -> DataFrame:
@@ -141,13 +142,15 @@ def title_links(scanned: DataFrame) -> DataFrame:
 
 
 def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
-               countries: DataFrame | None = None, actors: DataFrame | None = None) -> DataFrame:
+               countries: DataFrame | None = None, actors: DataFrame | None = None,
+               link: str = "title") -> DataFrame:
     """The credit fact: one row per combination of multi_explode with dimension ids.
 
     ``id`` orders rows by row_pos, genre_pos, country_pos, actor_pos. A null
     cast gives a null actor_id (not the '' member); an empty item from a
     trailing separator gets the '' member's id. Stored dimensions may be
-    passed in; otherwise they are derived from the same feed.
+    passed in; otherwise they are derived from the same feed. ``link='row'``
+    gives each line's credits the line's own show_id instead.
 
     Plan: on a narrow table of line attributes, one bucketed pass numbers the
     lines and gives each its offset in the fact (running sum of genres x
@@ -169,8 +172,12 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
                            _n_items(a).alias("_na"))
     lines = running_sums(lines, ["row_pos"], {"_sid": None,
                                               "_start": F.col("_ng") * F.col("_nc") * F.col("_na")})
-    last = last_by_key(lines, "title", "_sid", "row_pos", "show_id")
-    lines = lines.join(last, "title", "left").select("row_pos", "show_id", "_start", "_ng", "_nc", "_na")
+    if link == "row":
+        lines = lines.withColumnRenamed("_sid", "show_id")
+    else:
+        last = last_by_key(lines, "title", "_sid", "row_pos", "show_id")
+        lines = lines.join(last, "title", "left")
+    lines = lines.select("row_pos", "show_id", "_start", "_ng", "_nc", "_na")
 
     # Items straight from the scan, carrying only their line and position.
     items = scanned.select("row_pos", F.explode(F.concat(_tagged(g, _GENRE), _tagged(c, _COUNTRY),
@@ -205,7 +212,7 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
 STAR_TABLES = ["dim_title", "dim_genre", "dim_country", "dim_actor", "fact_title"]
 
 
-def build_star(spark, scanned: DataFrame, locations: dict[str, str]) -> DataFrame:
+def build_star(spark, scanned: DataFrame, locations: dict[str, str], link: str = "title") -> DataFrame:
     """Write the four dimensions, then the fact built on the stored dimensions.
 
     A location that already holds data is left as it is, so a rerun is a no-op
@@ -216,6 +223,6 @@ def build_star(spark, scanned: DataFrame, locations: dict[str, str]) -> DataFram
     for name, build in builders.items():
         write_once(spark, build(scanned), locations[name])
     stored = {n: spark.read.parquet(locations[n]) for n in ("dim_genre", "dim_country", "dim_actor")}
-    write_once(spark, fact_title(scanned, stored["dim_genre"], stored["dim_country"], stored["dim_actor"]),
+    write_once(spark, fact_title(scanned, stored["dim_genre"], stored["dim_country"], stored["dim_actor"], link),
                locations["fact_title"])
     return table_rows(spark, [(n, locations[n]) for n in STAR_TABLES])

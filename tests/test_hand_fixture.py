@@ -111,3 +111,12 @@ def test_percent_falls_truncate_toward_zero(spark):
     from reelstar.functions.numbers import integer_percent
     df = spark.createDataFrame([(1, 3), (4, 3), (0, 5)], "n long, p long")
     assert [r[0] for r in df.select(integer_percent(F.col("n"), F.col("p"))).collect()] == [-66, 33, -100]
+
+
+def test_fact_linked_by_row_and_spaced_last_names(feed):
+    by_row = star.fact_title(feed, link="row")
+    assert by_row.where("show_id = 0").count() == 12
+    assert by_row.where("show_id = 5").count() == 1
+    assert sorted(r.id for r in by_row.collect()) == list(range(26))
+    spaced = {r.full_name: r.last_name for r in star.dim_actor(feed, sep=" ").collect()}
+    assert spaced["Zoë de la Cruz"] == "de la Cruz" and spaced["Mono"] == ""
