@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.json import json_string_at
 from reelstar.operators import approx
 from reelstar.operators.joins import anti_join, anti_join_not_in
-from reelstar.plans import costars, enrich, feed_views, model, pipeline, quality, reports, star
+from reelstar.plans import costars, drift, enrich, feed_views, model, pipeline, quality, reports, star
 from reelstar.functions.dates import year_gap
 from reelstar.functions.text import first_name
 from reelstar.session import scratch_path
@@ -159,6 +159,11 @@ def fact_title(spark, tables_dir):
     return star.fact_title(_feed(spark, tables_dir))
 
 
+def dimension_drift(spark, tables_dir):
+    return drift.dimension_drift(_feed(spark, tables_dir), _t(spark, tables_dir, "dw_genres"),
+                                 _t(spark, tables_dir, "dw_countries"), _t(spark, tables_dir, "dw_actors"))
+
+
 def build_star(spark, tables_dir):
     root = scratch_path(spark, "star")
     locations = {n: os.path.join(root, n) for n in star.STAR_TABLES}

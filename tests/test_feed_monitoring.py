@@ -86,3 +86,19 @@ def test_costar_components_match_union_find(spark, odd):
     want = {a: min(ms) for ms in members.values() for a in ms}
     got = {r.actor_id: r.component for r in jobs.costar_components(spark, odd).collect()}
     assert got == want
+
+
+def test_dimension_drift(spark, odd):
+    pdf = brute.scanned_feed(odd)
+    stored = {
+        "genre": set(pd.read_parquet(f"{odd}/dw_genres.parquet").listed_in.where(lambda s: s.notna(), None)),
+        "country": set(pd.read_parquet(f"{odd}/dw_countries.parquet").country.where(lambda s: s.notna(), None)),
+        "actor": set(pd.read_parquet(f"{odd}/dw_actors.parquet").full_name.where(lambda s: s.notna(), None)),
+    }
+    fresh = {"genre": set(brute.members(pdf.listed_in)), "country": set(brute.members(pdf.country)),
+             "actor": set(brute.members(pdf["cast"], ""))}
+    want = {(d, v, "new_in_feed") for d in fresh for v in fresh[d] - stored[d]} | \
+           {(d, v, "missing_from_feed") for d in fresh for v in stored[d] - fresh[d]}
+    got = [tuple(r) for r in jobs.dimension_drift(spark, odd).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
