@@ -421,6 +421,10 @@ def costar_distance(spark, tables_dir):
     return costars.costar_distance(_credits(spark, tables_dir), _actors(spark, tables_dir))
 
 
+def actor_career_span(spark, tables_dir):
+    return costars.actor_career_span(_credits(spark, tables_dir), _titles(spark, tables_dir))
+
+
 def costar_components(spark, tables_dir):
     return costars.costar_components(_credits(spark, tables_dir))
 

@@ -137,6 +137,21 @@ def costar_components(credits: DataFrame) -> DataFrame:
     return connected_components(title_actor_pairs(credits), "actor_id", "show_id")
 
 
+def actor_career_span(credits: DataFrame, titles: DataFrame) -> DataFrame:
+    """actor_id, first_year, last_year and titles: the release-year range and
+    the number of distinct titles of each credited actor.
+
+    Credits are reduced to distinct (title, actor) pairs first, so fan-out and
+    repeated rows count once; a title stored twice with different years
+    contributes both years. Titles without a release year count as titles.
+    """
+    years = titles.where(F.col("show_id").isNotNull()).select("show_id", "release_year").distinct()
+    pairs = title_actor_pairs(credits)
+    return (pairs.join(years, "show_id", "left").groupBy("actor_id")
+            .agg(F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"),
+                 F.count_distinct("show_id").alias("titles")))
+
+
 def actors_on_several_titles(credits: DataFrame) -> DataFrame:
     """actor_id and titles for actors credited on more than one distinct title."""
     return count_distinct_having(credits, "actor_id", "show_id", "titles")
@@ -205,6 +220,15 @@ SELECT c.id, c.show_id, c.actor_id, a.full_name, a.gender
 FROM dw_credits c JOIN dw_actors a ON c.actor_id = a.actor_id
 """
 
+ACTOR_CAREER_SPAN_SQL = """
+WITH p AS (SELECT DISTINCT show_id, actor_id FROM dw_credits
+           WHERE show_id IS NOT NULL AND actor_id IS NOT NULL),
+y AS (SELECT DISTINCT show_id, release_year FROM dw_titles WHERE show_id IS NOT NULL)
+SELECT p.actor_id, min(y.release_year) AS first_year, max(y.release_year) AS last_year,
+       count(DISTINCT p.show_id) AS titles
+FROM p LEFT JOIN y ON p.show_id = y.show_id GROUP BY p.actor_id
+"""
+
 COUNT_DISTINCT_HAVING_SQL = """
 SELECT actor_id, count(DISTINCT show_id) AS titles FROM dw_credits
 WHERE actor_id IS NOT NULL AND show_id IS NOT NULL

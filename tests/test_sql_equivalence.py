@@ -37,6 +37,7 @@ CASES = {
     "semi_join": (jobs.semi_join, costars.SEMI_JOIN_SQL),
     "inner_join": (jobs.inner_join, costars.INNER_JOIN_SQL),
     "count_distinct_having": (jobs.count_distinct_having, costars.COUNT_DISTINCT_HAVING_SQL),
+    "actor_career_span": (jobs.actor_career_span, costars.ACTOR_CAREER_SPAN_SQL),
     "costar_distance": (jobs.costar_distance, costars.COSTAR_DISTANCE_SQL),
     "csv_scan": (jobs.csv_scan, feed_views.CSV_SCAN_SQL),
     "filter_regex": (jobs.filter_regex, feed_views.FILTER_REGEX_SQL),
