@@ -12,6 +12,8 @@ cleared after each sum, so no place runs over into the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +92,11 @@ def likeness(a: Column, b: Column) -> Column:
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(dot(x, y), F.sqrt(dot(x, x) * dot(y, y))))), F.lit(0.0)))
 
 
-def with_next(docs: DataFrame, columns: dict[str, Column], key: str = "doc_id") -> DataFrame:
-    """``docs`` with each of ``columns`` and, as ``next_<name>``, its value in the row with the next larger ``key``;
-    the last row's next is the first.
+def with_next(docs: DataFrame, names: list[str], key: str = "doc_id",
+              prepare: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> DataFrame:
+    """``docs`` with, for each of ``names``, ``next_<name>``: its value in the row with the next
+    larger ``key``; the last row's next is the first. ``prepare`` may add columns, and is
+    applied once the rows have been dealt out, so that these aren't shuffled.
 
     The rows are cut into ranges of the key, and each range also gets the first row
     of the range after it. So neighbours meet with one shuffle and no task
@@ -113,7 +117,7 @@ def with_next(docs: DataFrame, columns: dict[str, Column], key: str = "doc_id")
         Window.partitionBy())).alias("_before"))
     copies = ranged.join(firsts, F.col("_at") == F.col("_first")).select(
         *docs.columns, "_at", F.col("_before").alias("_range"), F.lit(True).alias("_copy"))
-    dealt = ranged.unionByName(copies).repartition("_range").withColumns(columns)
+    dealt = prepare(ranged.unionByName(copies).repartition("_range"))
     following = Window.partitionBy("_range").orderBy("_copy", "_at", F.xxhash64(*docs.columns))
-    return (dealt.withColumns({f"next_{name}": F.lead(name).over(following) for name in columns})
+    return (dealt.withColumns({f"next_{name}": F.lead(name).over(following) for name in names})
             .where(~F.col("_copy")).drop("_at", "_range", "_copy"))

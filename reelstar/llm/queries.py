@@ -54,18 +54,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document before and after half its text is replaced by the next one's,
     and how like the document the edited text and the next document look."""
-    docs = fingerprints.with_fingerprint(fingerprints.with_next(
+    docs = fingerprints.with_next(
         read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
-        {"whole": F.col("text")}))
+        ["text", "fingerprint"], prepare=fingerprints.with_fingerprint)
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = docs.withColumn("n_chars", n_chars.cast("long")).withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), n_chars - half), F.substring("next_whole", F.lit(1), half)))
-    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(edited, "edited", "edited_fingerprint"),
-                                         "next_whole", "next_fingerprint")
-    return both.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half)))
+    own = F.col("fingerprint")
+    compared = fingerprints.with_fingerprint(edited, "edited", "edited_fingerprint").withColumns({
+        "near_edited": fingerprints.likeness(own, F.col("edited_fingerprint")),
+        "near_next": fingerprints.likeness(own, F.col("next_fingerprint"))})
+    return compared.withColumns({c: fingerprints.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "near_edited", "near_next")

@@ -42,6 +42,6 @@ def test_edited_texts(spark, sf01):
 def test_neighbours_with_gaps_ties_and_nulls(spark):
     keys = [None, -5, 0, 0, 1, 10**15, 10**15 + 1, *range(20_000, 60_000, 3)]
     docs = spark.createDataFrame([(k,) for k in keys], "doc_id long").repartition(7)
-    got = fp.with_next(docs, {"id": F.col("doc_id")}).select("doc_id", "next_id").collect()
+    got = fp.with_next(docs, ["doc_id"]).select("doc_id", "next_doc_id").collect()
     order = sorted(keys, key=lambda k: (k is not None, k))
     assert sorted(map(tuple, got), key=str) == sorted(zip(order, order[1:] + order[:1]), key=str)
