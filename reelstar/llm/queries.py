@@ -7,11 +7,11 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.llm import byte_bpe, fingerprints, licenses, mixing, quality
+from reelstar.llm import byte_bpe, fingerprints, licenses, mixing, quality, repeats
 from reelstar.llm.tables import read_documents
 
 
@@ -68,3 +68,21 @@ def edit_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compared.withColumns({c: fingerprints.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         "near_edited", "near_next")
+
+
+def _removed(column: str = "removed") -> Column:
+    return F.aggregate(column, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur again."""
+    docs = repeats.without_repeats(read_documents(spark, tables_dir).select("doc_id", "text"), repeats.BYTES)
+    return docs.select("doc_id", F.col("n_units").alias("n_bytes"), _removed().alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word runs that occur again."""
+    docs = repeats.without_repeats(read_documents(spark, tables_dir).select("doc_id", "text"), repeats.WORDS)
+    return docs.select("doc_id", F.col("n_units").alias("n_words"), _removed().alias("n_removed"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -4,7 +4,7 @@ Texts are treated as arrays of 64-bit symbols (bytes or hashed words). Every
 window of ``length`` symbols is filed under the smallest hash of its ``gram``-
 symbol pieces. Equal windows have equal pieces, so they share that anchor
 wherever they stand, and only windows with a common anchor need comparing.
-Neighbouring windows mostly share an anchor; such a run is one segment.
+Neighbouring windows mostly share an anchor in one place; such a run is one segment.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from functools import lru_cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
-PIECE = 1 << 20
+PIECE = 1 << 19
+PLACE = np.uint64((1 << 20) - 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,17 +76,38 @@ def segments(symbols: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, .
         part = symbols[at:at + PIECE + length - 1]
         hashes = RollingHash(part)
         width = length - gram + 1
-        anchors = sliding_min(hashes.grams(gram), width)
-        new = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        starts = np.concatenate(([0], new))
-        sizes = np.diff(np.append(starts, len(anchors)))
-        if sizes.max() > width:  # one anchor over and over, as in "ababab"
-            cuts = -(-sizes // width)
-            first = np.repeat(np.cumsum(cuts) - cuts, cuts)
-            starts = np.repeat(starts, cuts) + (np.arange(cuts.sum()) - first) * width
-            sizes = np.diff(np.append(starts, len(anchors)))
+        grams = hashes.grams(gram)
+        # The place takes the lowest bits, so that of equal pieces the first one counts.
+        least = sliding_min((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), width)
+        starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        sizes = np.diff(np.append(starts, len(least)))
         ends = starts + sizes + length - 1
-        found.append((anchors[starts], starts + at, ends + at, hashes.runs(starts, ends)))
+        found.append((grams[least[starts] & PLACE], starts + at, ends + at, hashes.runs(starts, ends)))
     if not found:
         return (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*found))
+
+
+_BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def byte_symbols(data: bytes) -> np.ndarray:
+    return _BYTE_SYMBOLS[np.frombuffer(data, np.uint8)]
+
+
+def word_symbols(data: bytes) -> np.ndarray:
+    """Hashes of the words that ASCII white space parts, as ``bytes.split`` finds them."""
+    raw = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    found = [np.zeros(0, np.uint64)]
+    at = 0
+    while at < len(starts):  # whole words of about a piece at a time
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE)))
+        low = starts[at]
+        hashes = RollingHash(_BYTE_SYMBOLS[raw[low:ends[to - 1]]])
+        found.append(hashes.runs(starts[at:to] - low, ends[at:to] - low))
+        at = to
+    return np.concatenate(found)
