@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.llm import byte_bpe, fingerprints, licenses, mixing, quality, repeats
+from reelstar.llm.near_duplicates import near_duplicate_groups
 from reelstar.llm.tables import read_documents
 
 
@@ -86,3 +87,8 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = repeats.without_repeats(read_documents(spark, tables_dir).select("doc_id", "text"), repeats.WORDS)
     return docs.select("doc_id", F.col("n_units").alias("n_words"), _removed().alias("n_removed"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, and whether it stands for its group."""
+    return near_duplicate_groups(read_documents(spark, tables_dir))
