@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.llm import byte_bpe, fingerprints, licenses, mixing, quality, repeats
+from reelstar.llm import byte_bpe, fingerprints, hidden_markov, licenses, mixing, quality, repeats
 from reelstar.llm.near_duplicates import near_duplicate_groups
 from reelstar.llm.tables import read_documents
 
@@ -92,3 +92,9 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it stands for its group."""
     return near_duplicate_groups(read_documents(spark, tables_dir))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is, by a model of the documents whose id hashes outside one class of seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return hidden_markov.score(read_documents(spark, tables_dir), held_out)
