@@ -19,8 +19,9 @@ from reelstar.llm.tables import read_documents, stored
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept; the rules are learned from the labelled ones among them."""
     rules = quality.learn_rules(quality.labelled_statistics(docs, read_documents(spark, tables_dir, "labels")))
-    whole = docs.select(F.struct(*docs.columns).alias("_row"), "text")
-    return quality.judge(whole, rules).where("kept").select("_row.*")
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+    # Not a filter: Spark would move it below the statistics and repeat them for each of its terms.
+    return quality.judge(whole, rules).select(F.inline(F.when(F.col("kept"), F.array("_doc"))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,16 +34,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """All documents without the 400-byte strings that occur again. A character cut in half goes as a whole."""
     left = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
-    whole = docs.select(F.struct(*docs.columns).alias("_row"), "text")
-    cut = repeats.without_repeats(whole.withColumn("doc_id", F.col("_row.doc_id")), repeats.BYTES).withColumn("_text", text)
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+    cut = repeats.without_repeats(whole.withColumn("doc_id", F.col("_doc.doc_id")), repeats.BYTES).withColumn("_text", text)
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return cut.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
+    return cut.select(*(new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, in an order that holds the sources by their weights at every point."""
-    whole = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source")
-    return mixing.mix(whole).orderBy("mix_slot", "mix_row").select("_row.*")
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source")
+    return mixing.mix(whole).orderBy("mix_slot", "mix_row").select("_doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -114,9 +114,11 @@ def rejects(rules: list[Rule]) -> Column:
 
 def _counts(rows: DataFrame, cuts: dict[str, list[float]]) -> dict[str, list[tuple[int, int, int]]]:
     """Bad and good rows by feature and range between cuts: a few dozen rows, whatever the input."""
-    ranges = [F.struct(F.lit(name).alias("feature"), sum(
-        (F.when(Condition(name, True, cut).column(), 1).otherwise(0) for cut in cuts[name]), F.lit(0)).alias("range"))
-        for name in cuts]
+    def above(name: str) -> Column:
+        held = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts[name])})")
+        return F.size(F.filter(held, lambda cut: feature_value(name) > cut)) if cuts[name] else F.lit(0)
+
+    ranges = [F.struct(F.lit(name).alias("feature"), above(name).alias("range")) for name in cuts]
     table = (rows.select("bad", F.explode(F.array(*ranges)).alias("x")).groupBy("x.feature", "x.range")
              .agg(F.sum(F.col("bad").cast("int")).alias("bad"), F.count("*").alias("n")).collect())
     found: dict[str, list[tuple[int, int, int]]] = {name: [] for name in cuts}

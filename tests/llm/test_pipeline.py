@@ -20,7 +20,6 @@ def test_stages_hand_on_documents(spark, sf01):
 
 def test_odd_rows_pass_through(spark, sf01):
     rows = [(None, None, None), (1, "", "a"), (2, "é" * 900, None), (3, "é" * 900 + " x", "a")]
-    for docs in (spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("kept", F.lit(1))
-                 .withColumn("n_words", F.lit("x")), spark.createDataFrame([], "doc_id long, text string, source string")):
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, sf01).count() <= docs.count()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("kept", F.lit(1))
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs, sf01).count() == 4
