@@ -12,11 +12,14 @@ LABEL_PATH = "$.data.FGNL.gender"
 def json_string_at(body: Column, path: str = LABEL_PATH) -> Column:
     """The JSON string at ``path``, or null.
 
-    The whole body must be valid JSON (cut-off text, HTML and empty bodies give
-    null) and the value must be a JSON string: a JSON null, a number or an
+    The whole body must be valid JSON (cut-off text, text after the object, HTML and
+    empty bodies give null) and the value must be a JSON string: a JSON null, a number or an
     object gives null. Parsing stays in the JVM.
     """
-    parsed = F.try_parse_json(body)
-    node = F.try_variant_get(parsed, path, "variant")
+    # The parser stops after one value. As the only item of a list, nothing may follow it.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    path = "$[0]" + path.removeprefix("$")
+    node = F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull() & body.rlike(r"\}\s*$"),
+                  F.try_variant_get(parsed, path, "variant"))
     return F.when(F.schema_of_variant(node) == F.lit("STRING"),
                   F.try_variant_get(parsed, path, "string"))

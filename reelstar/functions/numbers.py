@@ -12,10 +12,11 @@ def parse_whole_int(text: Column) -> Column:
     """Text to int: spaces trimmed, read as a decimal, kept when whole and in range.
 
     '2019', ' 2019' and '2019.0' give 2019 and '0' gives 0; 'unknown', '' and
-    '2019.5' give null. Nothing raises.
+    '2019.5' give null, however small the fraction. Nothing raises.
     """
     dec = F.trim(text).try_cast("decimal(38,8)")
-    whole = (dec == F.floor(dec)) & (dec >= F.lit(INT_MIN)) & (dec <= F.lit(INT_MAX))
+    fraction = F.trim(text).rlike(r"^[^eE]*\.\d*[1-9]\d*$")  # beyond the places that the decimal keeps
+    whole = ~fraction & (dec == F.floor(dec)) & (dec >= F.lit(INT_MIN)) & (dec <= F.lit(INT_MAX))
     return F.when(whole, dec.cast("int"))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.session import checkpoint_root
+
 
 def top_one(df: DataFrame, *order: Column) -> DataFrame:
     """The first row in ``order`` (a top-1, planned as TakeOrderedAndProject).
@@ -46,11 +48,13 @@ def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1) ->
 
     A range-partitioned sort leaves each partition ordered; a row's position
     is its partition's offset (running sum of the small table of partition
-    sizes) plus its index inside the partition.
+    sizes) plus its index inside the partition. The sorted rows are stored once and
+    both are taken from that copy, since a second sort may cut the rows elsewhere.
     """
+    checkpoint_root(df.sparkSession)
     sorted_ = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
-    tagged = sorted_.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    tagged = sorted_.checkpoint().withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

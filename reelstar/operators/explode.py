@@ -14,10 +14,8 @@ def explode_list(df: DataFrame, list_col: Column, pos: str, item: str,
             .withColumn(pos, F.coalesce(F.col(pos), F.lit(0)).cast("int")))
 
 
-# Bits of the packed first-appearance key given to the position in a list;
-# the row position takes the remaining 39 bits of a non-negative long.
-POS_BITS = 24
-ROW_LIMIT = 1 << (63 - POS_BITS)
+# Moves a signed 64-bit row position to 0 and up, and makes room for a list position below it.
+ROW_OFFSET, POSITIONS = 1 << 63, 1 << 32
 
 
 def first_seen(items: DataFrame, value: str, row: str, pos: str,
@@ -25,16 +23,14 @@ def first_seen(items: DataFrame, value: str, row: str, pos: str,
     """One row per distinct ``value`` (null is one value) with the row and
     list position of its first appearance.
 
-    (row, pos) is packed into one long in the same order, so a plain ``min``
+    (row, pos) is packed into one decimal in the same order, so a plain ``min``
     finds the first appearance in a hash aggregate that combines map-side:
     a value held by a third of all rows is reduced inside each task before
-    the shuffle. A row or position beyond the packing's range stops the job
-    with an error rather than giving a wrong answer.
+    the shuffle. Any 64-bit row position and any list length fit.
     """
-    r, p = F.col(row).cast("bigint"), F.col(pos).cast("bigint")
-    fits = (r >= 0) & (r < ROW_LIMIT) & (p >= 0) & (p < (1 << POS_BITS))
-    packed = F.when(fits, F.shiftleft(r, POS_BITS) + p).otherwise(
-        F.raise_error(F.lit("first_seen: row or position outside the packed key range")).cast("bigint"))
+    packed = ((F.col(row).cast("decimal(20,0)") + F.expr(f"cast('{ROW_OFFSET}' as decimal(20,0))"))
+              * F.expr(f"cast({POSITIONS} as decimal(10,0))") + F.col(pos).cast("decimal(10,0)"))
     firsts = items.groupBy(value).agg(F.min(packed).alias("_k"))
-    return firsts.select(value, F.shiftright(F.col("_k"), POS_BITS).alias(first_row),
-                         (F.col("_k") % (1 << POS_BITS)).cast("int").alias(first_pos))
+    return (firsts.withColumn("_p", F.expr(f"_k % {POSITIONS}").cast("bigint"))
+            .select(value, F.expr(f"cast(cast((_k - _p) / {POSITIONS} as decimal(20,0)) - {ROW_OFFSET} as bigint)")
+                    .alias(first_row), F.col("_p").cast("int").alias(first_pos)))

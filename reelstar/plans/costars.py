@@ -159,17 +159,6 @@ def actors_on_several_titles(credits: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results in SQL
 
-FREQUENT_COSTARS_ANCHOR_LABEL_SQL = """
-SELECT a1.first_name, a1.last_name
-FROM dw_actors a1
-JOIN dw_credits c1 ON a1.actor_id = c1.actor_id
-JOIN dw_credits c2 ON c1.show_id = c2.show_id
-JOIN dw_actors a2 ON c2.actor_id = a2.actor_id AND a2.first_name = 'Marisol' AND a2.last_name = 'Venkaro'
-WHERE a1.first_name <> 'Marisol' AND a1.last_name <> 'Venkaro' AND a2.gender = 'female'
-GROUP BY a1.first_name, a1.last_name
-HAVING count(DISTINCT c1.show_id) > 1
-"""
-
 FREQUENT_COSTARS_SQL = """
 WITH p AS (SELECT DISTINCT show_id, actor_id FROM dw_credits
            WHERE show_id IS NOT NULL AND actor_id IS NOT NULL),

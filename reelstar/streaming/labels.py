@@ -49,15 +49,16 @@ def _answers(spark: SparkSession, table_dir: str, base_dir: str | None) -> DataF
     covered = base.agg(F.max("batch_id")).first()[0]
     if covered is not None:
         # batch_id is the partition column: older batches are pruned, not read.
-        changes = changes.where(F.col("batch_id") > F.lit(covered))
+        # The covered batch is read again, as it may have been half written when the base was made.
+        changes = changes.where(F.col("batch_id") >= F.lit(covered))
     return base.unionByName(changes)
 
 
 def current_labels(spark: SparkSession, table_dir: str, base_dir: str | None = None) -> DataFrame:
     """lookup_key, status, label and fetched_at of each key's current answer.
 
-    With ``base_dir`` (a compaction of the table), only batches newer than
-    the base are read besides it.
+    With ``base_dir`` (a compaction of the table), only its newest batch
+    and later ones are read besides it.
     """
     merged = latest_answers(_answers(spark, table_dir, base_dir))
     return merged.select("lookup_key", "status",

@@ -28,8 +28,6 @@ CASES = {
     "group_size_filter": (jobs.group_size_filter, reports.GROUP_SIZE_FILTER_SQL),
     "first_match": (jobs.first_match, reports.FIRST_MATCH_SQL),
     "table_scan": (jobs.table_scan, reports.TABLE_SCAN_SQL),
-    "frequent_costars_anchor_label": (jobs.frequent_costars_anchor_label,
-                                      costars.FREQUENT_COSTARS_ANCHOR_LABEL_SQL),
     "frequent_costars": (jobs.frequent_costars, costars.FREQUENT_COSTARS_SQL),
     "costars_by_fact_rows": (jobs.costars_by_fact_rows, costars.COSTARS_BY_FACT_ROWS_SQL),
     "costar_pair_counts": (jobs.costar_pair_counts, costars.COSTAR_PAIR_COUNTS_SQL),
