@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.llm import suffix_array, suffix_tree
-from reelstar.llm.segments import RollingHash, byte_symbols, segments, word_symbols
+from reelstar.llm.segments import RollingHash, byte_symbols, mix, segments, word_symbols
 from reelstar.llm.tables import stored
 
 # Different segments of one anchor that may meet in a task. Beyond it, every
@@ -62,6 +62,23 @@ def _batch(names: list[str], *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
+def _combined(keys: np.ndarray, anchor: np.ndarray, first: np.ndarray, end: np.ndarray, digest: np.ndarray) -> pa.RecordBatch:
+    """One batch's segments, of which equal ones are counted on the first of them.
+
+    The others are known to repeat and need not meet it again, so they get anchors of their
+    own. A text of one phrase over and over then doesn't send all its segments to one task.
+    """
+    order = np.argsort(digest, kind="stable")
+    new = np.append(True, (digest[order[1:]] != digest[order[:-1]]) | (anchor[order[1:]] != anchor[order[:-1]]))
+    heads = np.flatnonzero(new)
+    times, again = np.full(len(order), 2), order[~new]
+    times[order[heads]] = np.diff(np.append(heads, len(order)))
+    anchor = anchor.copy()
+    anchor[again] = mix(keys[again].astype(np.uint64) + mix(first[again].astype(np.uint64)))
+    return _batch(["_key", "anchor", "digest", "first", "end", "times"], keys, anchor.view(np.int64),
+                  digest.view(np.int64), first, end, times)
+
+
 def _anchors(unit: Unit):
     def run(batches):
         for batch in batches:
@@ -72,9 +89,7 @@ def _anchors(unit: Unit):
                     found.append(rows)
                     keys.append(np.full(len(rows[0]), key))
             if found:
-                anchor, first, end, digest = map(np.concatenate, zip(*found))
-                yield _batch(["_key", "anchor", "digest", "first", "end"], np.concatenate(keys),
-                             anchor.view(np.int64), digest.view(np.int64), first, end)
+                yield _combined(np.concatenate(keys), *map(np.concatenate, zip(*found)))
     return run
 
 
@@ -142,12 +157,12 @@ def repeated_spans(texts: DataFrame, unit: Unit, shared: int = SHARED_SEGMENTS)
 
     ``texts`` holds ``_key`` and ``text``. Keys without repeats are left out.
     """
-    anchors = texts.mapInArrow(_anchors(unit), "_key long, anchor long, digest long, first long, end long")
+    anchors = texts.mapInArrow(_anchors(unit), "_key long, anchor long, digest long, first long, end long, times long")
     same = Window.partitionBy("anchor", "digest")
     met = (anchors.repartition("anchor")
-           .withColumns({"copies": F.count("*").over(same), "nth": F.row_number().over(same.orderBy("_key", "first"))})
+           .withColumns({"copies": F.sum("times").over(same), "nth": F.row_number().over(same.orderBy("_key", "first"))})
            .withColumn("texts", F.sum(F.when(F.col("nth") == 1, 1).otherwise(0)).over(Window.partitionBy("anchor")))
-           .where("copies > 1 OR texts > 1").drop("digest"))
+           .where("copies > 1 OR texts > 1").drop("digest", "times"))
     met = stored(met, "repeat-segments")
     wanted = (met.where("nth = 1 AND texts > 1").withColumn("hot", F.col("texts") > shared)
               .groupBy("_key", "hot").agg(F.collect_list(F.struct("anchor", "first", "end", "copies")).alias("wanted")))
