@@ -28,6 +28,8 @@ CHUNKS, PLACES, BITS = 10, 6, 10
 FAR = 27
 # Partners that each document is first checked against: the closest of those its keys name.
 FIRST_PARTNERS = 2
+# Pairs that are confirmed together, so that each of their texts is sent once.
+PAIRS_TOGETHER = 20_000
 
 _FACTORS, _SHIFTS = np.split(mix(np.arange(1, 2 * CHUNKS * PLACES + 1, dtype=np.uint64)), 2)
 _TOP = sum(1 << (BITS * k + BITS - 1) for k in range(PLACES))
@@ -80,13 +82,16 @@ def _keys() -> Column:
 
 
 def _first_common_key(a: str, b: str, key_number: Column) -> Column:
-    """Whether this is the lowest-numbered key that the two signatures share; so a pair is formed once."""
-    first = F.lit(-1)
-    for k in range(CHUNKS - 1, -1, -1):
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        for p in range(PLACES - 1, -1, -1):
-            first = F.when(x.bitwiseAND(F.lit(~(((1 << BITS) - 1) << (BITS * p)))) == 0, k * PLACES + p).otherwise(first)
-    return first == key_number
+    """Whether this is the lowest-numbered key that the two signatures share; so a pair is formed once.
+
+    Equal chunks share all their keys, and chunks with one difference share the key without it. The
+    expression is kept short: the JVM doesn't compile a join whose condition is too long.
+    """
+    chunk = F.floor(key_number / PLACES).cast("int")
+    first = (F.get(a, chunk) != F.get(b, chunk)) | (key_number % PLACES == 0)
+    for k in range(CHUNKS - 1):
+        first = first & ((chunk <= k) | (_differences(F.get(a, F.lit(k)), F.get(b, F.lit(k))) > 1))
+    return first
 
 
 @lru_cache(maxsize=64)
@@ -94,21 +99,40 @@ def _remembered_set(text: str) -> np.ndarray:
     return shingle_set(text)
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def _confirm(percent: int):
     def run(batches):
         for batch in batches:
-            held = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = _remembered_set(x.as_py()), _remembered_set(y.as_py())
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    held.append(False)
-                    continue
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                held.append(100 * common >= percent * (len(x) + len(y) - common))
+            held = [_alike(_remembered_set(x.as_py()), _remembered_set(y.as_py()), percent)
+                    for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
     return run
 
 
+def _confirm_groups(percent: int):
+    """Links among rows that arrive group by group, the texts without ``partners`` first."""
+    def run(batches):
+        group, sets = None, {}
+        for batch in batches:
+            found = []
+            for now, key, partners, text in zip(*(batch.column(k) for k in range(4))):
+                if now.as_py() != group:
+                    group, sets = now.as_py(), {}
+                key, partners, shingles = key.as_py(), partners.as_py(), shingle_set(text.as_py())
+                if partners is None:
+                    sets.setdefault(key, []).append(shingles)
+                else:
+                    found += [(a, key) for a in partners if any(_alike(x, shingles, percent) for x in sets[a])]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return run
+
+
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are alike enough."""
     x, y = (texts.select(F.col("_id").alias(c), F.col("_text").alias(f"_{c}")) for c in "ab")
@@ -116,6 +140,23 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirm(percent), "a long, b long"))
 
 
+def _links_by_group(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """As :func:`_links`, for pairs (a, b, root of b) where one text may have very many partners.
+
+    The partners of one component meet in groups, split by the number of their pairs.
+    """
+    pairs = stored(pairs, "remaining-pairs")
+    parts = pairs.groupBy("_rb").agg(F.ceil(F.count("*") / PAIRS_TOGETHER).alias("parts"))
+    dealt = pairs.join(parts, "_rb").select("a", "b", F.xxhash64("_rb", F.pmod(F.xxhash64("b"), "parts")).alias("group"))
+    wanted = (dealt.select("group", F.col("a").alias("_id"), F.lit(None).cast("array<long>").alias("partners")).distinct()
+              .union(dealt.groupBy("group", F.col("b").alias("_id")).agg(F.collect_list("a").alias("partners"))))
+    # A fixed number of tasks: few bytes can be many comparisons.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (wanted.join(texts, "_id").select("group", "_id", "partners", "_text").repartition(tasks, "group")
+            .sortWithinPartitions("group", F.col("partners").isNotNull())
+            .mapInArrow(_confirm_groups(percent), "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``_id`` and ``root``, the smallest id it is linked to over any number of steps; ids that are a root are left out.
 
@@ -183,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                       "apart")
     rest = x.join(y, (x["key"] == y["key"]) & (F.col("_ra") != F.col("_rb")) & (~F.col("apart") | (F.col("a") < F.col("b")))
                   & (_distance("_a", "_b") <= FAR) & _first_common_key("_a", "_b", F.col("key_number")))
-    links = links.union(_links(rest.select("a", "b"), texts, percent))
+    links = links.union(_links_by_group(rest.select("a", "b", "_rb"), texts, percent))
     found = components(links)
 
     roots = (classes.select("_d1", "_d2", "_class").join(found, F.col("_class") == F.col("_id"), "left")
