@@ -1,4 +1,4 @@
-"""Near-duplicates: documents whose two-word shingles are mostly the same.
+"""Near-duplicates: documents whose shingles, runs of a few words, are mostly the same.
 
 Each document's shingles give a signature of 60 places of 10 bits, in ten chunks.
 Two signatures that differ in fewer than 20 places have a chunk with at
@@ -36,10 +36,10 @@ _TOP = sum(1 << (BITS * k + BITS - 1) for k in range(PLACES))
 _LOW = sum(((1 << (BITS - 1)) - 1) << (BITS * k) for k in range(PLACES))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Hashes of the distinct two-word shingles, sorted; a lone word is one by itself."""
+def shingle_set(text: str | None, length: int) -> np.ndarray:
+    """Hashes of the distinct shingles of ``length`` words, sorted; a shorter text is one by itself."""
     words = word_symbols((text or "").encode().lower())
-    return np.unique(RollingHash(words).grams(2) if len(words) > 1 else words)
+    return np.unique(RollingHash(words).grams(min(length, len(words))) if len(words) else words)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -52,16 +52,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (places << (np.arange(PLACES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=1).astype(np.int64)
 
 
-def _signatures(batches):
-    for batch in batches:
-        sets = [shingle_set(t.as_py()) for t in batch.column(1)]
-        empty = np.zeros(CHUNKS, np.int64)
-        digests = np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(BITS)).sum(dtype=np.uint64)] for s in sets],
-                           np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-             pa.array([signature(s) if len(s) else empty for s in sets], pa.list_(pa.int64()))],
-            ["_id", "n_shingles", "_d1", "_d2", "_sign"])
+def _signatures(length: int):
+    def run(batches):
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), length) for t in batch.column(1)]
+            empty = np.zeros(CHUNKS, np.int64)
+            digests = np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(BITS)).sum(dtype=np.uint64)] for s in sets],
+                               np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
+                 pa.array([signature(s) if len(s) else empty for s in sets], pa.list_(pa.int64()))],
+                ["_id", "n_shingles", "_d1", "_d2", "_sign"])
+    return run
 
 
 def _differences(a: Column, b: Column) -> Column:
@@ -95,8 +97,8 @@ def _first_common_key(a: str, b: str, key_number: Column) -> Column:
 
 
 @lru_cache(maxsize=64)
-def _remembered_set(text: str) -> np.ndarray:
-    return shingle_set(text)
+def _remembered_set(text: str, length: int) -> np.ndarray:
+    return shingle_set(text, length)
 
 
 def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -106,16 +108,16 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def _confirm(percent: int):
+def _confirm(percent: int, length: int):
     def run(batches):
         for batch in batches:
-            held = [_alike(_remembered_set(x.as_py()), _remembered_set(y.as_py()), percent)
+            held = [_alike(_remembered_set(x.as_py(), length), _remembered_set(y.as_py(), length), percent)
                     for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
     return run
 
 
-def _confirm_groups(percent: int):
+def _confirm_groups(percent: int, length: int):
     """Links among rows that arrive group by group, the texts without ``partners`` first."""
     def run(batches):
         group, sets = None, {}
@@ -124,7 +126,7 @@ def _confirm_groups(percent: int):
             for now, key, partners, text in zip(*(batch.column(k) for k in range(4))):
                 if now.as_py() != group:
                     group, sets = now.as_py(), {}
-                key, partners, shingles = key.as_py(), partners.as_py(), shingle_set(text.as_py())
+                key, partners, shingles = key.as_py(), partners.as_py(), shingle_set(text.as_py(), length)
                 if partners is None:
                     sets.setdefault(key, []).append(shingles)
                 else:
@@ -133,14 +135,14 @@ def _confirm_groups(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are alike enough."""
     x, y = (texts.select(F.col("_id").alias(c), F.col("_text").alias(f"_{c}")) for c in "ab")
     return (pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "_a", "_b")
-            .mapInArrow(_confirm(percent), "a long, b long"))
+            .mapInArrow(_confirm(percent, length), "a long, b long"))
 
 
-def _links_by_group(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links_by_group(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """As :func:`_links`, for pairs (a, b, root of b) where one text may have very many partners.
 
     The partners of one component meet in groups, split by the number of their pairs.
@@ -154,7 +156,7 @@ def _links_by_group(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (wanted.join(texts, "_id").select("group", "_id", "partners", "_text").repartition(tasks, "group")
             .sortWithinPartitions("group", F.col("partners").isNotNull())
-            .mapInArrow(_confirm_groups(percent), "a long, b long"))
+            .mapInArrow(_confirm_groups(percent, length), "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -180,16 +182,18 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
+                          shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    Documents are linked when their shingle sets have ``percent`` of their union in common; ``component_id`` is
+    Documents are linked when their sets of ``shingle_words``-word shingles have ``percent`` of their union in
+    common. Longer shingles tell copies from texts that are merely related. ``component_id`` is
     the smallest id reachable over links and ``kept`` marks the document that has it. Letters
     A-Z count as lower-case. A text without words is linked with nothing, and so is a row without an id
     (null ``component_id``, kept). Rows with one id count as one document.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("_id"), F.col(text).alias("_text"))
-    rows = stored(named.mapInArrow(_signatures, "_id long, n_shingles long, _d1 long, _d2 long, _sign array<long>"),
+    rows = stored(named.mapInArrow(_signatures(shingle_words), "_id long, n_shingles long, _d1 long, _d2 long, _sign array<long>"),
                   "signatures")
     # Equal sets are one class, known by its smallest id.
     classes = (rows.where("_id IS NOT NULL AND n_shingles > 0").groupBy("_d1", "_d2")
@@ -210,7 +214,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .join(a, "a").join(b, "b").withColumn("far", _distance("_a", "_b")).where(F.col("far") <= FAR)
             .withColumn("nth", F.row_number().over(Window.partitionBy("b").orderBy("far", "a")))
             .where(F.col("nth") <= FIRST_PARTNERS))
-    links = stored(_links(near, texts, percent), "links")
+    links = stored(_links(near, texts, percent, shingle_words), "links")
 
     found = components(links)
     placed = (filed.join(found, F.col("_class") == F.col("_id"), "left")
@@ -224,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                       "apart")
     rest = x.join(y, (x["key"] == y["key"]) & (F.col("_ra") != F.col("_rb")) & (~F.col("apart") | (F.col("a") < F.col("b")))
                   & (_distance("_a", "_b") <= FAR) & _first_common_key("_a", "_b", F.col("key_number")))
-    links = links.union(_links_by_group(rest.select("a", "b", "_rb"), texts, percent))
+    links = links.union(_links_by_group(rest.select("a", "b", "_rb"), texts, percent, shingle_words))
     found = components(links)
 
     roots = (classes.select("_d1", "_d2", "_class").join(found, F.col("_class") == F.col("_id"), "left")

@@ -90,8 +90,8 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group of near-duplicates of every document, and whether it stands for its group."""
-    return near_duplicate_groups(read_documents(spark, tables_dir))
+    """Group of near-duplicates by two-word shingles of every document, and whether it stands for its group."""
+    return near_duplicate_groups(read_documents(spark, tables_dir), shingle_words=2)
 
 
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
