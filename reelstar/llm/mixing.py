@@ -1,10 +1,10 @@
 """Mixing sources to target weights, block by block, at every point of the order.
 
-Pfair scheduling: the j-th block of a source with share w may start once j / w
-slots have passed and must be done by (j + 1) / w. Taking, in each slot, the
-released block with the earliest deadline keeps every source within one block
-of its share at any time. Shares are whole numbers of a period, so one period's
-order serves all periods and documents find their slot by arithmetic.
+The two lightest sources are merged into one sequence, which then counts as a source of
+their joint weight, until one sequence is left. Each merge holds both sides within half a
+block of their shares at any length, so nothing adds up over time. Through all merges a source stays
+less than two blocks from its share, mostly less than one. A block's slot
+follows from its number by arithmetic, one step for each merge.
 """
 
 from __future__ import annotations
@@ -16,57 +16,57 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slots in a period: the precision of the shares.
-PERIOD = 1000
+# Bound of the products in a merge's arithmetic, which are longs.
+LARGEST = 1 << 61
 # Rows that one task numbers at once.
 RANGE_ROWS = 20_000
 
 
-def period_order(quotas: dict[int, int]) -> dict[int, list[int]]:
-    """Slots of each source's blocks in a period that holds ``quotas`` blocks of each."""
-    size = sum(quotas.values())
-    blocks = sorted((j * size // q, -(-(j + 1) * size // q), s) for s, q in quotas.items() for j in range(q))
-    slots: dict[int, list[int]] = {s: [] for s in quotas}
-    ready: list[tuple[int, int]] = []
-    at = 0
-    for slot in range(size):
-        while at < len(blocks) and blocks[at][0] <= slot:
-            heapq.heappush(ready, blocks[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def whole_shares(weights: dict[int, float], size: int) -> dict[int, int]:
-    """``size`` slots shared by weight: whole numbers, at least 1, by largest remainder."""
-    spare, total = size - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:size - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def phases(blocks: dict[int, int], weights: dict[int, float], period: int = PERIOD) -> list[dict]:
-    """The order of all blocks, as runs of equal periods.
-
-    When a source can't fill another period, its last blocks are spread over
-    one closing period; the others then share its slots by their weights. So there are
-    at most two runs for each source, however many blocks there are.
+def merges(weights: dict[int, int]) -> dict[int, list[tuple[int, int, int]]]:
+    """For each source, the merges from itself up to the whole: side (1 or 0), weight of that side, weight of both."""
+    steps: dict[int, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    heap = [(w, s, [s]) for s, w in weights.items()]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (a, s, first), (b, _, second) = heapq.heappop(heap), heapq.heappop(heap)
+        for side, own, members in ((1, a, first), (0, b, second)):
+            for member in members:
+                steps[member].append((side, own, a + b))
+        heapq.heappush(heap, (a + b, s, first + second))
+    return steps
+
+
+def slot_of(block: int, steps: list[tuple[int, int, int]]) -> int:
+    """Slot of a source's block. In a merge, the side 1 has had its share of any n slots, rounded to the nearest."""
+    for side, own, both in steps:
+        block = ((2 * block + 1) * both - side) // (2 * own)
+    return block
+
+
+def blocks_before(slot: int, steps: list[tuple[int, int, int]]) -> int:
+    """Blocks of a source in the slots before ``slot``."""
+    for side, own, both in reversed(steps):
+        first = (2 * slot * (own if side else both - own) + both) // (2 * both)
+        slot = first if side else slot - first
+    return slot
+
+
+def phases(blocks: dict[int, int], weights: dict[int, float]) -> list[dict]:
+    """The order of all blocks, as runs of each source from one source's end to the next.
+
+    After a source's last block the others share its slots by their weights.
     """
     left, done, start, found = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
     while left:
-        quotas = whole_shares({s: weights[s] for s in left}, max(period, 4 * len(left)))
-        times = min(n // quotas[s] for s, n in left.items())
-        if not times:
-            quotas, times = {s: min(q, left[s]) for s, q in quotas.items()}, 1
-        size = sum(quotas.values())
-        for s, slots in period_order(quotas).items():
-            found.append({"k": s, "first": done[s], "last": done[s] + times * quotas[s], "quota": quotas[s],
-                          "start": start, "size": size, "slots": slots})
-            done[s] += times * quotas[s]
-        start += times * size
-        left = {s: n - times * quotas[s] for s, n in left.items() if n > times * quotas[s]}
+        total, scale = sum(weights[s] for s in left), LARGEST // (sum(left.values()) + len(left))
+        steps = merges({s: max(1, round(weights[s] / total * scale)) for s in left})
+        size = min(slot_of(n - 1, steps[s]) for s, n in left.items()) + 1
+        for s in left:
+            if n := blocks_before(size, steps[s]):
+                found.append({"k": s, "first": done[s], "last": done[s] + n, "start": start, "steps": steps[s]})
+                done[s] += n
+        start += size
+        left = {s: blocks[s] - done[s] for s in left if blocks[s] > done[s]}
     return found
 
 
@@ -95,18 +95,18 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, block_r
                   {k: share[s] for k, s in enumerate(names)})
     runs = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps([p | {"source": names[p["k"]]} for p in plan])),
-        "array<struct<source:string,first:long,last:long,quota:long,start:long,size:long,slots:array<int>>>")))
+        "array<struct<source:string,first:long,last:long,start:long,steps:array<array<long>>>>")))
     within = F.row_number().over(Window.partitionBy(source, "_range").orderBy("_order", key)) - 1
     numbered = (placed.withColumn("_within", within)
                 .join(offsets, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_r")))
                 .withColumn("_row", F.col("_before") + F.col("_within"))
                 .withColumn("mix_block", F.floor(F.col("_row") / block_rows)))
-    # At most two runs for each source: small beside any table of their documents.
+    # One run for each source and each end of a source before its own: their number doesn't depend on that of the rows.
     runs = F.broadcast(runs.select(*(F.col(c).alias(f"_run_{c}") for c in runs.columns)))
-    turn = F.col("mix_block") - F.col("_run_first")
+    slot = F.aggregate("_run_steps", F.col("mix_block") - F.col("_run_first"), lambda block, step: F.call_function(
+        "div", (2 * block + 1) * step[2] - step[0], 2 * step[1]))  # as slot_of
     return (numbered.join(runs, F.col(source).cast("string").eqNullSafe(F.col("_run_source"))
                           & (F.col("mix_block") >= F.col("_run_first")) & (F.col("mix_block") < F.col("_run_last")))
             .select(*docs.columns, "mix_block",
-                    (F.col("_run_start") + F.floor(turn / F.col("_run_quota")) * F.col("_run_size")
-                     + F.get("_run_slots", (turn % F.col("_run_quota")).cast("int"))).alias("mix_slot"),
+                    (F.col("_run_start") + slot).alias("mix_slot"),
                     (F.col("_row") % block_rows).alias("mix_row")))

@@ -1,15 +1,42 @@
+import random
 from collections import Counter
 
 from reelstar.llm import mixing
 
 
+def strays(weights, size):
+    """How far any source gets from its share of the slots, in blocks, over the first ``size`` slots."""
+    runs = mixing.phases(dict.fromkeys(weights, size), weights)
+    slots = {r["k"]: [] for r in runs}
+    for run in runs:
+        for j in range(run["last"] - run["first"]):
+            slot = run["start"] + mixing.slot_of(j, run["steps"])
+            if slot >= size:
+                break
+            slots[run["k"]].append(slot)
+    assert sorted(x for s in slots.values() for x in s) == list(range(size))
+    total = sum(weights.values())
+    return max(max(abs(j - slot * weights[s] / total), abs(j + 1 - (slot + 1) * weights[s] / total))
+               for s, own in slots.items() for j, slot in enumerate(own))
+
+
 def test_no_source_strays_a_block_from_its_share():
-    for quotas in ({0: 7, 1: 2, 2: 1}, {k: 1 + k * k for k in range(12)}, {0: 500, **{k: 5 for k in range(1, 101)}}):
-        slots, size = mixing.period_order(quotas), sum(quotas.values())
-        assert sorted(x for s in slots.values() for x in s) == list(range(size))
-        for s, q in quotas.items():
-            assert all(j < (slot + 1) * q / size + 1e-9 + 1 and j > slot * q / size - 1 - 1e-9
-                       for j, slot in enumerate(slots[s]))
+    for weights in ({0: 7, 1: 2, 2: 1}, {k: 1 + k * k for k in range(12)}, {0: 500, **{k: 5 for k in range(1, 101)}},
+                    {0: 9500 ** 0.5, **{k: 1000 ** 0.5 for k in range(1, 20)}}, {0: 1 / 3, **{k: 2 / 2997 for k in range(1, 1000)}}):
+        assert strays(weights, 100_000) < 1
+
+
+def test_uneven_weights_stay_within_two_blocks():
+    rng = random.Random(1)
+    for _ in range(50):
+        assert strays({k: rng.random() ** 6 + 1e-9 for k in range(rng.randrange(2, 40))}, 5_000) < 1.7
+
+
+def test_sources_of_any_size_fill_every_slot_once():
+    blocks = {k: k * k % 97 for k in range(60)}
+    runs = mixing.phases(blocks, {k: n ** 0.5 or 1 for k, n in blocks.items()})
+    slots = [r["start"] + mixing.slot_of(j, r["steps"]) for r in runs for j in range(r["last"] - r["first"])]
+    assert sorted(slots) == list(range(sum(blocks.values())))
 
 
 def test_every_row_once_and_shares_hold(spark):
