@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelstar.llm import byte_bpe, mixing, quality, repeats
 from reelstar.llm.near_duplicates import near_duplicate_groups
 from reelstar.llm.queries import multilingual_ranks
-from reelstar.llm.tables import read_documents, stored
+from reelstar.llm.tables import read_documents, stored, with_position
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_bpe.encode(docs, multilingual_ranks()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Token ids of every document, and its ``position`` in the mix: rows of a table have no order of their own."""
+    placed = with_position(docs).select(F.struct("doc_id", "position").alias("_doc"), "text")
+    return byte_bpe.encode(placed, multilingual_ranks(), "_doc").select(
+        "_doc.*", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [

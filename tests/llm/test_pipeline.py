@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -23,3 +25,14 @@ def test_odd_rows_pass_through(spark, sf01):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("kept", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, docs, sf01).count() == 4
+
+
+def test_positions_give_the_order_of_a_table_of_several_files(spark, tmp_path):
+    rows = [(f, k) for f, n in enumerate([3, 400, 50, 2000]) for k in range(n)]  # larger files are read first
+    for f in range(4):
+        ids = [i for i, (file, _) in enumerate(rows) if file == f]
+        pq.write_table(pa.table({"doc_id": ids, "text": [f"{i} word" for i in ids]}), tmp_path / f"part-{f:05}-c000.parquet")
+    mixed = spark.read.parquet(str(tmp_path))
+    assert [r.doc_id for r in mixed.collect()] != list(range(len(rows)))
+    got = corpus_pipeline.encode(spark, mixed, "").select("doc_id", "position").collect()
+    assert sorted((r.position, r.doc_id) for r in got) == [(i, i) for i in range(len(rows))]
