@@ -25,9 +25,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id all stay."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near-duplicates, the one with the smallest id; rows without an id come last.
+
+    Repeated rows are such a group too. Texts without words are alike only if their id and text are the same.
+    """
+    # Stored, so that a row has one number wherever it is read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    named = rows.select("_row", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_row")
+    wordless = F.col("n_shingles") == 0
+    kept = (near_duplicate_groups(rows, "_row").join(named, "_row")
+            .groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.struct("_id", "_hash"))).agg(first))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -36,3 +36,13 @@ def test_positions_give_the_order_of_a_table_of_several_files(spark, tmp_path):
     assert [r.doc_id for r in mixed.collect()] != list(range(len(rows)))
     got = corpus_pipeline.encode(spark, mixed, "").select("doc_id", "position").collect()
     assert sorted((r.position, r.doc_id) for r in got) == [(i, i) for i in range(len(rows))]
+
+
+def test_rows_loaded_twice_keep_one_text(spark, sf01):
+    texts = [" ".join(f"w{k}x{i}" for i in range(120)) for k in range(3)]
+    rows = [(5, texts[0]), (6, texts[1]), (None, texts[2]), (7, ""), (8, "")] * 2 + [(9, texts[1]), (5, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.stored(corpus_pipeline.keep_one_of_each_group(spark, docs, sf01), "kept")
+    got = corpus_pipeline.cut_repeated_passages(spark, kept, sf01).select("doc_id", "text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(5, texts[0]), (5, "another text"), (6, texts[1]), (None, texts[2]), (7, ""), (8, "")], key=str)
