@@ -182,6 +182,13 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def largest_components(placed: DataFrame) -> DataFrame:
+    """``largest``, the most common root, of each key with several roots; of equally common ones the
+    smallest, so that every evaluation finds the same."""
+    return (placed.groupBy("key").agg(F.mode("root", True).alias("largest"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+            .where("r1 <> r2").select("key", "largest"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
                           shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
@@ -220,8 +227,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     placed = (filed.join(found, F.col("_class") == F.col("_id"), "left")
               .select("key", "key_number", "_class", F.coalesce("root", "_class").alias("root")))
     # In each key the largest component needs no pairs of its own: the others are compared with it and each other.
-    largest = placed.groupBy("key").agg(F.mode("root").alias("largest"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-    placed = (placed.join(largest.where("r1 <> r2").select("key", "largest"), "key").join(signs, "_class")
+    placed = (placed.join(largest_components(placed), "key").join(signs, "_class")
               .select("key", "key_number", "_class", "root", "_sign", (F.col("root") != F.col("largest")).alias("apart")))
     x = placed.where("apart").select("key", F.col("_class").alias("a"), F.col("root").alias("_ra"), F.col("_sign").alias("_a"))
     y = placed.select("key", "key_number", F.col("_class").alias("b"), F.col("root").alias("_rb"), F.col("_sign").alias("_b"),

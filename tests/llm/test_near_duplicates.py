@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from reelstar.llm.near_duplicates import components, near_duplicate_groups
+from reelstar.llm.near_duplicates import components, largest_components, near_duplicate_groups
 
 
 def shingles(text, length):
@@ -62,3 +62,9 @@ def test_related_texts_are_no_copies_by_default(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(related))], "doc_id long, text string")
     assert near_duplicate_groups(docs).where("kept").count() == 2
     assert near_duplicate_groups(docs, shingle_words=2).where("kept").count() == 1
+
+
+def test_equally_large_components_are_settled_one_way(spark):
+    rows = [(key, root) for key in range(50) for root in (key + 7, key + 3, key + 90)] + [(99, 1), (99, 1)]
+    got = largest_components(spark.createDataFrame(rows, "key long, root long")).collect()
+    assert {tuple(r) for r in got} == {(key, key + 3) for key in range(50)}
