@@ -31,6 +31,9 @@ FEATURES = {
 }
 
 
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of the whole text: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_lines`` and ``n_dup_lines`` (lines with a word; those equal to an
@@ -196,7 +199,13 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
 
 def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     """``docs`` with their statistics, ``base_failed``, ``rule`` (the first that rejects
-    the text, else null) and ``kept``."""
-    return (text_statistics(docs, text).withColumn("base_failed", too_short_or_repetitive())
-            .withColumn("rule", rejects(rules))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    the text, else null) and ``kept``. A null or empty text has no words, so its base fails.
+    """
+    judged = (text_statistics(docs, text).withColumn("base_failed", too_short_or_repetitive())
+              .withColumn("rule", rejects(rules))
+              .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    found = [*STATISTICS, "base_failed", "rule", "kept"]
+    # As the output of a generator, the verdict is ready before any filter on it. Spark would move a
+    # filter below plain columns and compute the statistics again for each of its terms.
+    return judged.select(*(F.col(f"`{c}`") for c in judged.columns if c not in found),
+                         F.inline(F.array(F.struct(*found))))

@@ -44,3 +44,14 @@ def test_no_labels_reject_nothing(spark):
     rules = quality.learn_rules(quality.labelled_statistics(docs, labels))
     assert rules == []
     assert {(r.doc_id, r.rule) for r in quality.judge(docs, rules).collect()} == {(1, None), (None, None)}
+
+
+def test_filtering_by_verdict_computes_statistics_once(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " + " ".join(f"a{k}" for k in range(400 * i))) for i in range(3)],
+                                 "doc_id long, text string")
+    rules = [(quality.Condition("symbols_per_word", True, 0.5),), (quality.Condition("repeat_share", True, 0.4),)]
+    kept = quality.judge(docs, rules).where("kept AND n_words > 10 AND rule IS NULL")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 1
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+    assert quality.judge(docs.limit(0), rules).where("kept").count() == 0
