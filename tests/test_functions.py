@@ -2,7 +2,6 @@
 
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import parse_date
@@ -81,10 +80,9 @@ def test_first_seen_packs_row_then_position(spark):
     assert got == {"x": (5, 0), "y": (3, 9), None: (2, 4)}
 
 
-def test_first_seen_refuses_out_of_range(spark):
-    items = spark.createDataFrame([(1, 1 << 24, "x")], "row_pos long, pos int, v string")
-    with pytest.raises(Exception):
-        first_seen(items, "v", "row_pos", "pos", "r", "p").collect()
+def test_first_seen_takes_any_position(spark):
+    items = spark.createDataFrame([(1, 1 << 24, "x"), (1 << 62, 3, "x"), (-5, 2, "y")], "row_pos long, pos int, v string")
+    assert {tuple(r) for r in first_seen(items, "v", "row_pos", "pos", "r", "p").collect()} == {("x", 1, 1 << 24), ("y", -5, 2)}
 
 
 def test_dense_ids_with_gaps(spark):
