@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstar.llm import byte_bpe, fingerprints, hidden_markov, licenses, mixing, quality, repeats
+from reelstar.llm import (byte_bpe, fingerprints, hidden_markov, licenses, line_index, mixing, quality, repeats,
+                          token_alignment)
+from reelstar.llm import collocations as phrases
 from reelstar.llm.near_duplicates import near_duplicate_groups
 from reelstar.llm.tables import read_documents
 
@@ -98,3 +100,24 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable every document is, by a model of the documents whose id hashes outside one class of seven."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return hidden_markov.score(read_documents(spark, tables_dir), held_out)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that a document with a smaller id holds too."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return line_index.without_repeats(docs, line_index.insert(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document, and how usual their links are."""
+    byte_level, piece_level = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    docs = token_alignment.align(read_documents(spark, tables_dir).select("doc_id", "text"), byte_level, piece_level)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    docs = token_alignment.with_pair_counts(docs.select("*", digest).drop("groups"), token_alignment.piece_count(piece_level))
+    return docs.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_documents(spark, tables_dir))

@@ -101,6 +101,11 @@ def _piece_level(path: str):
     return lambda texts: model.encode(texts, num_threads=1), table, not any(re.search("[^▁]▁", p) for p in names)
 
 
+def piece_count(path: str) -> int:
+    """The size of the piece tokenizer's vocabulary."""
+    return len(_piece_level(path)[1])
+
+
 def _align(pieces: list[str], byte_level: str, piece_level: str, link_by: str) -> Iterator[tuple | None]:
     """For each piece its groups as text, the numbers of tokens, groups and links, and its id pairs with
     their links; None where the two tokenizers don't give back the same bytes."""
