@@ -26,7 +26,7 @@ from reelstar.llm.tables import stored
 _CHARS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 STOP, GAP = 46, 32
 # Bytes of text counted at once. A cut falls between pieces, so it parts no phrase.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 # Bits of the table of proposals, whatever the input. When it fills up, more phrases are
 # counted than need be; the result stays the same.
 TABLE_BITS = 27
