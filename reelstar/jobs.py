@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from reelstar.functions.json import json_string_at
 from reelstar.operators import approx
 from reelstar.operators.joins import anti_join, anti_join_not_in
-from reelstar.plans import costars, drift, enrich, feed_views, model, pipeline, quality, reports, star
+from reelstar.plans import (catalogue, costars, drift, enrich, extend, feed_views, intake, model, people, pipeline, quality,
+                            reports, star)
 from reelstar.functions.dates import year_gap
 from reelstar.functions.text import first_name
 from reelstar.session import scratch_path
@@ -461,3 +462,28 @@ def approx_first_name_share(spark, tables_dir):
     return approx.frequent_values(spark, mentions, "first_name", 0.01, "mentions_estimate")
 
 
+
+
+# ------------------------------------------------------------- loading more, and reading it back
+
+
+def extend_star(spark, tables_dir):
+    return extend.extend_star(spark, _feed(spark, tables_dir), _tables(spark, tables_dir), scratch_path(spark, "star_additions"))
+
+
+def merge_actor_spellings(spark, tables_dir):
+    return people.merge_actor_spellings(spark, _feed(spark, tables_dir), scratch_path(spark, "actor_persons"))
+
+
+def quarantine_unstorable_lines(spark, tables_dir):
+    return intake.quarantine_unstorable_lines(spark, _feed(spark, tables_dir), scratch_path(spark, "feed_intake"))
+
+
+def readable_catalogue(spark, tables_dir):
+    titles, credits, actors, genres, countries = _star(spark, tables_dir)
+    return catalogue.readable_catalogue(titles, credits, genres, countries, actors)
+
+
+def genre_country_counts(spark, tables_dir):
+    _, credits, _, genres, countries = _star(spark, tables_dir)
+    return catalogue.genre_country_counts(credits, genres, countries)

@@ -65,3 +65,8 @@ def dense_ids(df: DataFrame, order_cols: list[str], out: str, start: int = 0,
     """Dense ids ``start, start+1, ...`` in the order of ``order_cols`` (unique)."""
     ranked = running_offsets(df, order_cols, None, "_pos", bucket, bucket_rows)
     return ranked.withColumn(out, (F.col("_pos") + F.lit(start)).cast("bigint")).drop("_pos")
+
+
+def number_rows(df: DataFrame, key: str, out: str, start: int = 0, parts: int = 1024) -> DataFrame:
+    """Dense numbers from ``start`` in no particular order, for rows with a unique ``key`` of any type."""
+    return dense_ids(df, [key], out, start, bucket=F.pmod(F.xxhash64(key), F.lit(parts)))

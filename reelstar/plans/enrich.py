@@ -9,6 +9,7 @@ join uses them, so a retried task never sees a different answer.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.json import json_string_at
 from reelstar.functions.text import request_key
+from reelstar.operators.keys import number_rows
 from reelstar.sources.sinks import ensure_column, update_by_key, write_once
 
 # Label given when the service had no usable answer.
@@ -135,3 +137,46 @@ def resolve_keys(keys: DataFrame, resolver: Callable[[pd.Series], pd.DataFrame],
                                 "fetched_at": pd.Timestamp.now(tz="UTC")})
     distinct = keys.select(F.col(keys.columns[0]).alias("lookup_key")).distinct().repartition(partitions)
     return distinct.mapInPandas(run, "lookup_key string, status int, body string, fetched_at timestamp")
+
+
+def label_new_actors(spark: SparkSession, actors: DataFrame, log: DataFrame,
+                     ask: Callable[[DataFrame], DataFrame], root: str, parts: int = 1) -> DataFrame:
+    """Label every actor from the answer log, after asking the service for the names that the log can't label.
+
+    A request key is open when its latest log line is missing or gives no label. ``ask`` takes a table of open keys
+    (``lookup_key``) and returns their ``status`` and ``body``; :func:`resolve_keys` with a resolver is one. Each open key is asked
+    once, however many actors share it. Under ``root``, the answers are stored in ``parts`` steps before any is used.
+    A stopped run that starts again asks only for the steps that it had not stored. They join the log as its newest
+    lines, with new ids.
+
+    Returns ``actor_id``, ``full_name``, ``asked`` and ``gender`` (one space without a label), stored as
+    ``labelled_actors``.
+    """
+    def place(name: str) -> str:
+        return os.path.join(root, name)
+
+    write_once(spark, name_keys(actors), place("request_keys"))
+    keys = spark.read.parquet(place("request_keys"))
+    usable = usable_updates(log).select(F.col("lookup_key").alias("request_key"))
+    # Stored with the numbers that their answers will get, so that a new start finds the same keys open.
+    is_open = keys.select("request_key").distinct().join(usable, "request_key", "left_anti")
+    first_id, last_time = log.agg(F.max("response_id"), F.max("fetched_at")).first()
+    is_open = is_open.select(F.col("request_key").alias("lookup_key"), F.pmod(F.xxhash64("request_key"), F.lit(parts)).alias("part"))
+    write_once(spark, number_rows(is_open, "lookup_key", "response_id", 1 + (first_id or 0)), place("open_keys"))
+    is_open = spark.read.parquet(place("open_keys"))
+
+    answers = log.select(*ANSWER_COLUMNS).limit(0)
+    now = F.greatest(F.current_timestamp(), F.lit(last_time) + F.expr("INTERVAL 1 MICROSECOND")) if last_time else F.current_timestamp()
+    for part in range(parts):
+        asked = is_open.where(F.col("part") == part)
+        got = ask(asked.select("lookup_key")).select("lookup_key", "status", "body", now.alias("fetched_at"))
+        stored = store_answers(spark, got.join(asked.select("lookup_key", "response_id"), "lookup_key"), place(f"answers/part={part}"))
+        answers = answers.unionByName(stored)
+    labels = usable_updates(log.select(*ANSWER_COLUMNS).unionByName(answers))
+    by_name = (keys.join(is_open.select(F.col("lookup_key").alias("request_key"), F.lit(True).alias("asked")), "request_key", "left")
+               .join(labels.withColumnRenamed("lookup_key", "request_key"), "request_key", "left"))
+    labelled = actors.select("actor_id", "full_name").join(by_name, "full_name", "left").select(
+        "actor_id", "full_name", F.coalesce("asked", F.lit(False)).alias("asked"),
+        F.coalesce("label", F.lit(FALLBACK_LABEL)).alias("gender"))
+    write_once(spark, labelled, place("labelled_actors"))
+    return spark.read.parquet(place("labelled_actors"))

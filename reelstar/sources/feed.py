@@ -8,12 +8,17 @@ failing on a bad value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.functions.dates import parse_date
 from reelstar.functions.numbers import parse_whole_int
+from reelstar.sources.sinks import staged
 
 # The catalogue fields, in delivered order.
 CATALOG_FIELDS = [
@@ -58,6 +63,56 @@ def read_feed(spark: SparkSession, path: str, keep: list[str] | None = None) ->
     return scan_feed(spark.read.parquet(path), keep)
 
 
+# Most columns that a delivered CSV file may have.
+MAX_COLUMNS = 60
+
+
+def _fields_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Catalogue fields of CSV records by name, with the record's place in its file.
+
+    Files arrive whole and in order, so the first record of each is its header.
+    """
+    file, fields, place = None, [], 0
+    for batch in batches:
+        paths = batch.column(0)
+        changes = pc.indices_nonzero(pc.not_equal(paths.slice(1), paths.slice(0, max(len(paths) - 1, 0)))).to_pylist()
+        cuts = [0, *(c + 1 for c in changes), len(paths)]
+        for first, end in zip(cuts, cuts[1:]):
+            if first < end and (path := paths[first].as_py()) != file:
+                file, place = path, 0
+                names = [(c[first].as_py() or "").removeprefix("\ufeff") for c in batch.columns[1:]]
+                if missing := [f for f in CATALOG_FIELDS if f not in names]:
+                    raise ValueError(f"{path} has no column {', '.join(missing)} among its first {MAX_COLUMNS}")
+                fields, first = [1 + names.index(f) for f in CATALOG_FIELDS], first + 1
+            rows = batch.slice(first, end - first)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(range(place, place + len(rows)), pa.int64()), *(rows.column(k) for k in fields)],
+                ["file_path", "place", *CATALOG_FIELDS])
+            place += len(rows)
+
+
+def read_csv_records(spark: SparkSession, paths) -> DataFrame:
+    """``file_path``, ``place`` in the file (from 0) and the catalogue fields of all records of delivered CSV files.
+
+    Each file's own header says where its fields are; other columns are ignored. A file without one of the fields fails
+    the job that reads it. Quoted fields may hold doubled quotes and line breaks, kept as they are.
+    """
+    raw = (spark.read.schema(", ".join(f"_{k} string" for k in range(MAX_COLUMNS)))
+           .option("multiLine", True).option("quote", '"').option("escape", '"').option("emptyValue", "")
+           .option("recursiveFileLookup", True).csv(paths))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+    fields = ", ".join(f"`{f}` string" for f in CATALOG_FIELDS)
+    return raw.select(path, *raw.columns).mapInArrow(_fields_by_header, f"file_path string, place long, {fields}")
+
+
+def in_file_order(records: DataFrame, file: str = "file_path") -> DataFrame:
+    """``records`` with ``row_pos``, their position by file name and place in the file. Only one row for each file is sorted."""
+    sizes = records.groupBy(file).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(file, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return records.join(starts, file).withColumn("row_pos", F.col("_start") + F.col("place")).drop("_start", "place")
+
+
 def csv_layouts(spark: SparkSession, paths) -> list[tuple[str, list[str]]]:
     """Distinct header lines of delivered CSV files, each with its files.
 
@@ -84,6 +139,8 @@ def read_feed_csv(spark: SparkSession, paths, multiline: bool = True,
     ignored. Every field is read as text. When the files carry no position
     column, ``row_pos`` follows file name, then position within the file.
     """
+    if multiline and not order_column:
+        return scan_feed(in_file_order(staged(read_csv_records(spark, paths), "csv-records")))
     reader = (spark.read.option("header", True).option("multiLine", multiline)
               .option("escape", '"').option("quote", '"')
               .option("inferSchema", False).option("emptyValue", "")

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.session import scratch_path
+
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a readable Parquet table with at least one row."""
@@ -33,6 +35,13 @@ def write_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     return True
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, so that several readers don't repeat its work."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a stored table without changing existing rows."""
     df.write.mode("append").parquet(path)
