@@ -18,8 +18,10 @@ def json_string_at(body: Column, path: str = LABEL_PATH) -> Column:
     """
     # The parser stops after one value. As the only item of a list, nothing may follow it.
     parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    # A body that closes the list itself, such as '{} ] [ {}', passes that. It can't close an object as well.
+    alone = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
     path = "$[0]" + path.removeprefix("$")
-    node = F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull() & body.rlike(r"\}\s*$"),
+    node = F.when(alone & F.try_variant_get(parsed, "$[1]", "variant").isNull() & body.rlike(r"\}\s*$"),
                   F.try_variant_get(parsed, path, "variant"))
     return F.when(F.schema_of_variant(node) == F.lit("STRING"),
                   F.try_variant_get(parsed, path, "string"))

@@ -1,8 +1,11 @@
 """Service answers, labels and actor enrichment against plain Python."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from reelstar import jobs
+from reelstar.functions.json import json_string_at
+from reelstar.plans import enrich
 from tests import brute
 
 
@@ -13,6 +16,13 @@ def test_json_path(spark, odd):
     assert got == want
 
 
+def test_text_after_the_json_object_gives_no_label(spark):
+    body = '{"data": {"FGNL": {"gender": "female"}}}'
+    rows = [(body + after, after == " ") for after in ["] [{}", "], [{}", '],"b":[{}', "," + body, "}", " x", " "]]
+    got = spark.createDataFrame(rows, "body string, valid boolean").select("valid", json_string_at(F.col("body")).alias("label"))
+    assert {(r.valid, r.label) for r in got.collect()} == {(True, "female"), (False, None)}
+
+
 def test_lookup_fallback(spark, odd):
     got = {r.lookup_key: r.label for r in jobs.lookup_fallback(spark, odd).collect()}
     assert got == brute.fallback_labels(odd)
@@ -66,3 +76,41 @@ def test_resolve_keys_asks_once_per_distinct_key(spark):
     got = resolve_keys(keys, stub, partitions=3).collect()
     assert sorted(r.lookup_key for r in got) == ["", "Ana+Lima", "Bo", "Eve"]
     assert {r.lookup_key: r.status for r in got} == {"Ana+Lima": 200, "Bo": 200, "Eve": 500, "": 200}
+
+
+def test_label_new_actors(spark, tmp_path):
+    """A made-up log and service: each open key is asked once, and a second run asks nothing."""
+    label = '{"data": {"FGNL": {"gender": "%s"}}}'
+    actors = spark.createDataFrame([(1, "Zoë Tal"), (2, "Zoe Tal"), (3, "Bo"), (4, "Eve"), (5, ""), (6, "Al Ek"), (7, None)],
+                                   "actor_id long, full_name string")
+    log = spark.createDataFrame([(1, "Bo", 200, label % "male", 1), (2, "Eve", 200, label % "female", 1), (9, "Eve", 500, None, 2),
+                                 (3, "Other", 200, label % "male", 9)], "response_id long, lookup_key string, status int, body string, t long")
+    log = log.withColumn("fetched_at", F.timestamp_seconds("t")).drop("t")
+    asked = []
+
+    def service(keys):
+        asked.extend(r.lookup_key for r in keys.collect())
+        answered = F.col("lookup_key").isin("Zoe+Tal", "Eve")
+        return keys.select("lookup_key", F.when(answered, 200).otherwise(404).alias("status"),
+                           F.when(answered, label % "unknown").alias("body"))
+
+    for ask in (service, None):  # the second run has no service at all
+        if ask is None:
+            asked_before, ask = list(asked), lambda keys: keys.select("lookup_key", F.lit(200).alias("status"), F.lit(label % "new").alias("body"))
+        got = {r.actor_id: (r.asked, r.gender) for r in enrich.label_new_actors(spark, actors, log, ask, str(tmp_path), parts=3).collect()}
+        assert got == {1: (True, "unknown"), 2: (True, "unknown"), 3: (False, "male"), 4: (True, "unknown"), 5: (True, " "),
+                       6: (True, " "), 7: (False, " ")}
+    assert sorted(asked) == sorted(asked_before) == ["", "Al+Ek", "Eve", "Zoe+Tal"]
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    assert sorted(r.response_id for r in answers.collect()) == [10, 11, 12, 13]
+    assert answers.agg(F.min("fetched_at")).first()[0] > log.agg(F.max("fetched_at")).first()[0]
+
+
+def test_live_answers_label_new_actors(spark, tmp_path):
+    def resolver(keys):
+        return pd.DataFrame({"status": [200] * len(keys), "body": ['{"data": {"FGNL": {"gender": "male"}}}'] * len(keys)})
+
+    actors = spark.createDataFrame([(1, "Bo"), (2, "Eve")], "actor_id long, full_name string")
+    log = spark.createDataFrame([], "response_id long, lookup_key string, status int, body string, fetched_at timestamp")
+    got = enrich.label_new_actors(spark, actors, log, lambda keys: enrich.resolve_keys(keys, resolver, 2), str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {(1, "Bo", True, "male"), (2, "Eve", True, "male")}

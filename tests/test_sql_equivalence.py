@@ -3,7 +3,7 @@
 import pytest
 
 from reelstar import jobs
-from reelstar.plans import costars, feed_views, quality, reports
+from reelstar.plans import catalogue, costars, feed_views, quality, reports
 from tests.conftest import bag, duck
 
 CASES = {
@@ -67,6 +67,8 @@ CASES = {
     "invalid_data_report": (jobs.invalid_data_report, quality.INVALID_DATA_REPORT_SQL),
     "missing_data_report": (jobs.missing_data_report, quality.MISSING_DATA_REPORT_SQL),
     "quality_scorecard": (jobs.quality_scorecard, quality.QUALITY_SCORECARD_SQL),
+    "genre_country_counts": (jobs.genre_country_counts, catalogue.GENRE_COUNTRY_COUNTS_SQL),
+    "readable_catalogue": (jobs.readable_catalogue, catalogue.READABLE_CATALOGUE_SQL),
     "anti_join": (jobs.anti_join_actors, quality.ANTI_JOIN_SQL),
     "anti_join_not_in": (jobs.anti_join_not_in_actors, quality.ANTI_JOIN_NOT_IN_SQL),
 }
