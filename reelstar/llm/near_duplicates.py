@@ -7,8 +7,8 @@ without another of its places, brings all such pairs together. At the likeness a
 a pair differs in 12 places on average and mostly shares several keys, so pairs beyond 19 are rarely missed either.
 
 Large groups of copies never form all their pairs. Each key links its documents to
-one of them first; after that only documents still apart are compared. Links are
-confirmed on the full shingle sets.
+one of them first, then to the one with the fewest shingles of its own; after that only documents still apart are
+compared, and only where shingles that others have as well could make them alike. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -189,6 +189,44 @@ def largest_components(placed: DataFrame) -> DataFrame:
             .where("r1 <> r2").select("key", "largest"))
 
 
+def _divided_keys(filed: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the keys that hold several components. Those of the largest one need no pairs of their own: only the
+    others, which are ``apart``, are compared with it and each other."""
+    placed = (filed.join(found, F.col("_class") == F.col("_id"), "left")
+              .select("key", "key_number", "_class", F.coalesce("root", "_class").alias("root")))
+    return placed.join(largest_components(placed), "key").withColumn("apart", F.col("root") != F.col("largest")).drop("largest")
+
+
+def _holders(length: int):
+    """Each shingle of a batch of texts, with the lowest and the highest id that holds it."""
+    def run(batches):
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), length) for t in batch.column(1)]
+            found = pa.table({"h": np.concatenate(sets).view(np.int64),
+                              "i": np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])}) if sets else pa.table(
+                                  {"h": pa.array([], pa.int64()), "i": pa.array([], pa.int64())})
+            yield from found.group_by("h").aggregate([("i", "min"), ("i", "max")]).select(["h", "i_min", "i_max"]).to_batches()
+    return run
+
+
+def _shared_shingles(placed: DataFrame, classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``_class`` and ``_sign`` of each member of ``placed``, the size ``_n`` of its set, and ``_shared``, the number of its
+    shingles that any other member has. An id that stands on several rows may have all shared."""
+    members = placed.select("_class").distinct()
+    texts = texts.join(members, F.col("_id") == F.col("_class"), "left_semi")
+    own = (texts.mapInArrow(_holders(length), "h long, low long, high long").groupBy("h").agg(F.min("low").alias("_id"), F.max("high").alias("high"))
+           .where("_id = high").groupBy("_id").agg(F.count("*").alias("_own")))
+    once = texts.groupBy("_id").agg(F.count("*").alias("rows")).where("rows = 1").join(own, "_id")
+    return (classes.join(members, "_class").join(once, F.col("_class") == F.col("_id"), "left")
+            .select("_class", "_sign", "_n", (F.col("_n") - F.coalesce("_own", F.lit(0))).alias("_shared")))
+
+
+def _may_be_alike(n: Column, shared: Column, other_n: Column, other_shared: Column, percent: int) -> Column:
+    """Whether two sets can be alike enough, as they have no more in common than either shares with anyone."""
+    common = F.least(shared, other_shared)
+    return 100 * common >= percent * (n + other_n - common)
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
                           shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
@@ -204,7 +242,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                   "signatures")
     # Equal sets are one class, known by its smallest id.
     classes = (rows.where("_id IS NOT NULL AND n_shingles > 0").groupBy("_d1", "_d2")
-               .agg(F.min("_id").alias("_class"), F.any_value("_sign").alias("_sign")))
+               .agg(F.min("_id").alias("_class"), F.any_value("_sign").alias("_sign"),
+                    F.any_value("n_shingles").alias("_n")))
     classes = stored(classes, "shingle-classes")
     signs = classes.select("_class", "_sign")
     key = Window.partitionBy("key")
@@ -223,16 +262,25 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .where(F.col("nth") <= FIRST_PARTNERS))
     links = stored(_links(near, texts, percent, shingle_words), "links")
 
-    found = components(links)
-    placed = (filed.join(found, F.col("_class") == F.col("_id"), "left")
-              .select("key", "key_number", "_class", F.coalesce("root", "_class").alias("root")))
-    # In each key the largest component needs no pairs of its own: the others are compared with it and each other.
-    placed = (placed.join(largest_components(placed), "key").join(signs, "_class")
-              .select("key", "key_number", "_class", "root", "_sign", (F.col("root") != F.col("largest")).alias("apart")))
-    x = placed.where("apart").select("key", F.col("_class").alias("a"), F.col("root").alias("_ra"), F.col("_sign").alias("_a"))
+    placed = _divided_keys(filed, components(links))
+    # A group of copies may have its closest members elsewhere: each key's member with the fewest shingles of its own
+    # is near them all, so the others are checked against it before any pairs are formed.
+    shared = stored(_shared_shingles(placed, classes, texts, shingle_words), "shared-shingles")
+    held = placed.join(shared, "_class")
+    hub = held.groupBy("key").agg(F.min_by(F.struct("_class", "root", "_sign", "_n", "_shared"), F.struct(
+        F.col("_n") - F.col("_shared"), "_class")).alias("h"))
+    near = (held.join(hub, "key").where((F.col("root") != F.col("h.root")) & (_distance("_sign", "h._sign") <= FAR) & _may_be_alike(
+        F.col("_n"), F.col("_shared"), F.col("h._n"), F.col("h._shared"), percent))
+        .select(F.col("h._class").alias("a"), F.col("_class").alias("b"), F.col("root").alias("_rb")).distinct())
+    links = stored(links.union(_links_by_group(near, texts, percent, shingle_words)), "links")
+
+    placed = _divided_keys(filed, components(links)).join(shared, "_class")
+    x = placed.where("apart").select("key", F.col("_class").alias("a"), F.col("root").alias("_ra"), F.col("_sign").alias("_a"),
+                                     F.col("_n").alias("_na"), F.col("_shared").alias("_sa"))
     y = placed.select("key", "key_number", F.col("_class").alias("b"), F.col("root").alias("_rb"), F.col("_sign").alias("_b"),
-                      "apart")
+                      "apart", "_n", "_shared")
     rest = x.join(y, (x["key"] == y["key"]) & (F.col("_ra") != F.col("_rb")) & (~F.col("apart") | (F.col("a") < F.col("b")))
+                  & _may_be_alike(F.col("_na"), F.col("_sa"), F.col("_n"), F.col("_shared"), percent)
                   & (_distance("_a", "_b") <= FAR) & _first_common_key("_a", "_b", F.col("key_number")))
     links = links.union(_links_by_group(rest.select("a", "b", "_rb"), texts, percent, shingle_words))
     found = components(links)

@@ -46,3 +46,12 @@ def test_rows_loaded_twice_keep_one_text(spark, sf01):
     got = corpus_pipeline.cut_repeated_passages(spark, kept, sf01).select("doc_id", "text").collect()
     assert sorted(map(tuple, got), key=str) == sorted(
         [(5, texts[0]), (5, "another text"), (6, texts[1]), (None, texts[2]), (7, ""), (8, "")], key=str)
+
+
+def test_passages_of_fifty_words_go(spark, sf01):
+    passage = " ".join(f"word{k % 10}" if k % 3 else f"x{k}" for k in range(52))
+    assert len(passage) < 300
+    rows = [(k, f"{k} start {k}\n{passage}\n{k} end") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf01).collect()}
+    assert all("word4" not in text and text.startswith(f"{k} start {k}") and text.endswith(f"{k} end") for k, text in got.items())
