@@ -7,6 +7,8 @@ executor never sends a run back beyond one stage.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from reelstar.llm.queries import multilingual_ranks
 from reelstar.llm.tables import read_documents, stored, with_position
 
 
+# Strings of 200 bytes, about 35 words: a passage of 50 short words is seldom shorter.
+PASSAGES = replace(repeats.BYTES, length=200, gram=100)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept; the rules are learned from the labelled ones among them."""
     rules = quality.learn_rules(quality.labelled_statistics(docs, read_documents(spark, tables_dir, "labels")))
@@ -40,11 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents without the 400-byte strings that occur again. A character cut in half goes as a whole."""
+    """All documents without the passages that occur again. A character cut in half goes as a whole."""
     left = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
     whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text")
-    cut = repeats.without_repeats(whole.withColumn("doc_id", F.col("_doc.doc_id")), repeats.BYTES).withColumn("_text", text)
+    cut = repeats.without_repeats(whole.withColumn("doc_id", F.col("_doc.doc_id")), PASSAGES).withColumn("_text", text)
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return cut.select(*(new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
 
