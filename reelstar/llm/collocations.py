@@ -27,6 +27,8 @@ _CHARS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefg
 STOP, GAP = 46, 32
 # Bytes of text counted at once. A cut falls between pieces, so it parts no phrase.
 CHUNK = 1 << 20
+# Texts taken from a batch at a time.
+ROWS = 512
 # Bits of the table of proposals, whatever the input. When it fills up, more phrases are
 # counted than need be; the result stays the same.
 TABLE_BITS = 27
@@ -52,13 +54,14 @@ def _words(text: bytes) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(raw == STOP), starts)
 
 
-def _has(table: np.ndarray | None, phrases: pa.Array, seed: int) -> np.ndarray:
-    """Which phrases the table of proposals holds; without a table, all."""
-    if table is None:
-        return np.ones(len(phrases), bool)
+def _bits(phrases: pa.Array, seed: int) -> np.ndarray:
+    """The place of each phrase in a table of proposals."""
     found = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases.to_pylist()), np.uint64, len(phrases))
-    at = found & np.uint64((1 << TABLE_BITS) - 1)
-    return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    return found & np.uint64((1 << TABLE_BITS) - 1)
+
+
+def _has(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
 
 
 def phrase_counts(text: bytes, seed: int, longest: int, table: np.ndarray | None,
@@ -75,12 +78,15 @@ def phrase_counts(text: bytes, seed: int, longest: int, table: np.ndarray | None
     for length in range(1, longest + 1):
         if not len(phrases):
             return
-        held = _has(table if length < longest else None, phrases, seed)
+        held, held_before = np.ones(len(phrases), bool), counted
+        if table is not None and length < longest:
+            bits = _bits(phrases, seed)
+            held = _has(table, bits)
+            held_before = counted if before is None else counted & _has(before, bits)
         times, new = np.bincount(ids[ids >= 0], minlength=len(phrases)), ~counted
         yield phrases.filter(pa.array(new)), length, times[new], held[new]
         if length == longest:
             return
-        held_before = counted & _has(before, phrases, seed)
         open_here = np.append(held, False)[ids]  # the place -1 stands for no phrase
         at = np.flatnonzero(open_here[:-1] & open_here[1:] & (piece[:-length] == piece[length:]))
         pairs, place = np.unique(ids[at] * len(phrases) + ids[at + 1], return_inverse=True)
@@ -109,7 +115,7 @@ def _counted(docs: DataFrame, min_count: int, longest: int, table: np.ndarray |
     with_totals = table is not None and before is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             texts = defaultdict(list)
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 texts[lang].append(text)
