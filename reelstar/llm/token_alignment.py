@@ -5,7 +5,7 @@ the other's transpose links the tokens that overlap, with the number of bytes sh
 shortest stretches that both tokenizers end together, links all tokens of one group in the same way.
 
 Neither tokenizer merges across a single space between two other characters, so texts are cut there.
-The pieces repeat, and a task aligns each of them once.
+The pieces repeat, and a worker seldom aligns one twice.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from reelstar.llm.byte_bpe import byte_characters
 from reelstar.llm.tables import stored
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-# Pieces whose alignment a task remembers, and bytes of new pieces that are aligned at once.
-REMEMBERED_PIECES, BLOCK_BYTES = 1 << 18, 1 << 20
+# Pieces whose alignment a worker remembers, and bytes of new pieces that are aligned at once.
+REMEMBERED_PIECES, BLOCK_BYTES = 1 << 19, 1 << 20
 # Entries of a product that are held at once, and links in one batch handed back to Spark.
 PRODUCT_ENTRIES, BATCH_LINKS = 1 << 22, 1 << 19
 # Id pairs, of 17 bytes each, that are sent to every task. More of them are joined by shuffling.
@@ -106,6 +106,11 @@ def piece_count(path: str) -> int:
     return len(_piece_level(path)[1])
 
 
+@lru_cache(maxsize=2)
+def _known_pieces(byte_level: str, piece_level: str, link_by: str) -> dict[str, tuple | None]:
+    return {}
+
+
 def _align(pieces: list[str], byte_level: str, piece_level: str, link_by: str) -> Iterator[tuple | None]:
     """For each piece its groups as text, the numbers of tokens, groups and links, and its id pairs with
     their links; None where the two tokenizers don't give back the same bytes."""
@@ -148,10 +153,12 @@ def _align(pieces: list[str], byte_level: str, piece_level: str, link_by: str) -
         shown[at] = [f"{i}{mark if end else ','}" for i, end in zip(side.tolist(), last.tolist())]
     n_a, n_b = (np.bincount(o, minlength=len(pieces)) for o in owner)
     n_groups = np.bincount(owner[0][np.flatnonzero(np.isin(ends[0], joint, assume_unique=True))], minlength=len(pieces))
-    numbers, at = np.stack([n_a, n_b, n_groups, n_links], 1), np.append(0, np.cumsum(n_a + n_b))
+    numbers = np.stack([n_a, n_b, n_groups, n_links], 1).tobytes()
+    shown, pair, times = shown.tolist(), pair.tobytes(), times.tobytes()
+    at, cuts = np.append(0, np.cumsum(n_a + n_b)).tolist(), (8 * cuts).tolist()
     for k, ok in enumerate(same):
-        yield (("".join(shown[at[k]:at[k + 1]])[:-1], numbers[k].tobytes(), pair[cuts[k]:cuts[k + 1]].tobytes(),
-                times[cuts[k]:cuts[k + 1]].tobytes()) if ok else None)
+        yield ("".join(shown[at[k]:at[k + 1]])[:-1], numbers[32 * k:32 * k + 32], pair[cuts[k]:cuts[k + 1]],
+               times[cuts[k]:cuts[k + 1]]) if ok else None
 
 
 def _blocks(pieces: list[str]) -> Iterator[list[str]]:
@@ -181,7 +188,7 @@ def align(docs: DataFrame, byte_level: str, piece_level: str, text: str = "text"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != text), COLUMNS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple | None] = {}
+        known = _known_pieces(byte_level, piece_level, link_by)
         cuttable = _piece_level(piece_level)[2]
 
         def aligned(value: str | None) -> tuple:
