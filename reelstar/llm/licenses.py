@@ -8,6 +8,7 @@ and only there does the regex library match with a bound on edits.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +26,16 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms with or without modification": "bsd",
     "licensed under cc by": "cc-by",
+    "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc by nd": "cc-by-nd",
     "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+# Words that tell licenses apart: no edit may touch them.
+TELLING = {"apache", "mit", "gnu", "cc", "by", "sa", "nd", "nc", "mozilla"}
 # One edit is allowed for each so many characters of a notice.
 CHARS_PER_EDIT = 12
 
@@ -43,14 +50,15 @@ def plain_words(text: str | None) -> str:
 
 @lru_cache(maxsize=4)
 def _prepared(notices: tuple[tuple[str, str], ...]) -> list[tuple]:
-    """For each notice: label, length, allowed edits, seeds with their offsets, and the bounded pattern."""
+    """For each notice: label, length, allowed edits, seeds with their offsets, the bounded pattern and its telling words."""
     found = []
     for notice, label in notices:
         errors = len(notice) // CHARS_PER_EDIT
         cuts = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
         seeds = [(notice[a:b], a) for a, b in zip(cuts, cuts[1:])]
         found.append((label, len(notice), errors, seeds,
-                      regex.compile(f"(?b)(?<![^ ])(?:{regex.escape(notice)}){{e<={errors}}}(?![^ ])")))
+                      regex.compile(f"(?b)(?<![^ ])(?:{regex.escape(notice)}){{e<={errors}}}(?![^ ])"),
+                      TELLING & set(notice.split())))
     return found
 
 
@@ -64,9 +72,10 @@ def find_notices(words: str, notices: dict[str, str] = NOTICES) -> Iterator[tupl
     """Label, first and end character in ``words``, edits and likeness of each notice found.
 
     A seed gives one window, the notice's length and the allowed edits around
-    it. Of matches that overlap, the one with the fewest edits stays.
+    it. Of a notice's matches that overlap, the one with the fewest edits stays; of different notices, the longest.
     """
-    for label, size, errors, seeds, pattern in _prepared(tuple(notices.items())):
+    matches = []
+    for label, size, errors, seeds, pattern, telling in _prepared(tuple(notices.items())):
         windows = set()
         for seed, offset in seeds:
             at = words.find(seed)
@@ -75,12 +84,19 @@ def find_notices(words: str, notices: dict[str, str] = NOTICES) -> Iterator[tupl
                 at = words.find(seed, at + 1)
         found = {(edits, start + a, start + b) for start in windows
                  for a, b, edits in _matches(pattern, words[start:start + size + 3 * errors + 2])
-                 if (not start or a) and (start + b == len(words) or b < size + 3 * errors + 2)}
+                 if (not start or a) and (start + b == len(words) or b < size + 3 * errors + 2)
+                 and telling <= set(words[start + a:start + b].split(" "))}
         end = -1
         for edits, a, b in sorted(found, key=lambda x: (x[1], x[0])):
             if a >= end:
-                yield label, a, b, edits, 1 - edits / size
+                matches.append((-size, a, b, label, edits))
                 end = b
+    taken: list[tuple[int, int]] = []
+    for size, a, b, label, edits in sorted(matches):
+        at = bisect(taken, (a, b))
+        if (not at or taken[at - 1][1] <= a) and (at == len(taken) or b <= taken[at][0]):
+            taken.insert(at, (a, b))
+            yield label, a, b, edits, 1 + edits / size
 
 
 @lru_cache(maxsize=4)

@@ -76,9 +76,14 @@ def tokens_by_byte(sizes: np.ndarray) -> Incidence:
     return Incidence(ends, np.arange(ends[-1]), int(ends[-1]))
 
 
+def _sizes(table: dict[int, bytes]) -> np.ndarray:
+    """The number of bytes of each id."""
+    return np.array([len(table.get(i, b"")) for i in range(max(table) + 1)])
+
+
 @lru_cache(maxsize=2)
 def _byte_level(path: str):
-    """An encoder of texts that adds nothing to them, and the bytes of each id."""
+    """An encoder of texts that adds nothing to them, and the bytes of each id and their number."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
     from tokenizers import Tokenizer
 
@@ -86,19 +91,21 @@ def _byte_level(path: str):
     tokenizer.encode_special_tokens = True
     of = {c: b for b, c in enumerate(byte_characters())}
     table = {i: bytes(of[c] for c in t) if all(c in of for c in t) else t.encode() for t, i in tokenizer.get_vocab().items()}
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], table
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], table, _sizes(table)
 
 
 @lru_cache(maxsize=2)
 def _piece_level(path: str):
-    """An encoder that adds a space before each text, the bytes of each id, and whether texts may be cut at spaces."""
+    """An encoder that adds a space before each text, the bytes of each id and their number, and whether texts may be
+    cut at spaces."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     table = {i: bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
              for i, p in enumerate(names)}
-    return lambda texts: model.encode(texts, num_threads=1), table, not any(re.search("[^▁]▁", p) for p in names)
+    cuttable = not any(re.search("[^▁]▁", p) for p in names)
+    return lambda texts: model.encode(texts, num_threads=1), table, _sizes(table), cuttable
 
 
 def piece_count(path: str) -> int:
@@ -114,16 +121,16 @@ def _known_pieces(byte_level: str, piece_level: str, link_by: str) -> dict[str,
 def _align(pieces: list[str], byte_level: str, piece_level: str, link_by: str) -> Iterator[tuple | None]:
     """For each piece its groups as text, the numbers of tokens, groups and links, and its id pairs with
     their links; None where the two tokenizers don't give back the same bytes."""
-    (encode_a, bytes_a), (encode_b, bytes_b, _) = _byte_level(byte_level), _piece_level(piece_level)
+    (encode_a, bytes_a, sizes_a), (encode_b, bytes_b, sizes_b, _) = _byte_level(byte_level), _piece_level(piece_level)
     found, same = (encode_a([" " + p for p in pieces]), encode_b(pieces)), []
     for piece, a, b in zip(pieces, *found):
         whole = b" " + piece.encode()
         same.append(b"".join(map(bytes_a.get, a)) == whole == b"".join(map(bytes_b.get, b)))
     ids, sizes, owner = [], [], []
-    for side, table in zip(found, (bytes_a, bytes_b)):
+    for side, table in zip(found, (sizes_a, sizes_b)):
         kept = [x if ok else [] for x, ok in zip(side, same)]
         ids.append(np.array([i for x in kept for i in x], np.int64))
-        sizes.append(np.fromiter((len(table[i]) for x in kept for i in x), np.int64, len(ids[-1])))
+        sizes.append(table[ids[-1]])
         owner.append(np.repeat(np.arange(len(pieces)), [len(x) for x in kept]))
     ends = [np.cumsum(s) for s in sizes]
     joint = np.intersect1d(*ends, assume_unique=True)
@@ -189,7 +196,7 @@ def align(docs: DataFrame, byte_level: str, piece_level: str, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_pieces(byte_level, piece_level, link_by)
-        cuttable = _piece_level(piece_level)[2]
+        cuttable = _piece_level(piece_level)[3]
 
         def aligned(value: str | None) -> tuple:
             pieces = (CUT.split(value) if cuttable else [value]) if value else []

@@ -41,3 +41,10 @@ def test_span_names_the_words():
     label, first, end, edits, _ = spans[0]
     assert (label, first, end, edits) == ("mit", 2, 7, 2)
     assert 0 < score < 1
+
+
+def test_words_that_tell_licenses_apart_must_stand():
+    for text, labels in [("Licensed under CC BY-ND 4.0", "cc-by-nd"), ("Released under the MPL license", ""), ("Licenced under CC BY 4.0", "cc-by"),
+                         ("licensed under CC-BY-NC-SA", "cc-by-nc-sa"), ("Relesed under the MIT license", "mit"),
+                         ("licensed under cc by nc. Licensed under CC BY", "cc-by,cc-by-nc")]:
+        assert licenses.scan_text(text)[5] == labels, text
