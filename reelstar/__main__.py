@@ -1,7 +1,7 @@
 """Command line: run the catalogue jobs on a folder of tables.
 
     python -m reelstar list
-    python -m reelstar run TABLES_DIR [--out DIR]      # load, enrich, answer, check
+    python -m reelstar run TABLES_DIR [--csv DIR] [--out DIR]      # load, enrich, answer, check
     python -m reelstar job NAME TABLES_DIR [--out DIR] [--show N]
 
 ``--out`` writes the result as Parquet; without it the first rows are shown.
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the available jobs")
     run = sub.add_parser("run", help="load the feed into a star, enrich, answer and check")
     run.add_argument("tables_dir")
+    run.add_argument("--csv", help="folder of delivered CSV files to load in place of title_feed")
     run.add_argument("--out")
     one = sub.add_parser("job", help="run one job")
     one.add_argument("name", choices=job_names())
@@ -42,8 +43,10 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session(args.master)
-    name = "run_catalog_jobs" if args.command == "run" else args.name
-    df = getattr(jobs, name)(spark, args.tables_dir)
+    if args.command == "run":
+        df = jobs.run_catalog_jobs(spark, args.tables_dir, args.csv)
+    else:
+        df = getattr(jobs, args.name)(spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

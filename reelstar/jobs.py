@@ -21,7 +21,7 @@ from reelstar.plans import (catalogue, costars, drift, enrich, extend, feed_view
 from reelstar.functions.dates import year_gap
 from reelstar.functions.text import first_name
 from reelstar.session import scratch_path
-from reelstar.sources.feed import conform_feed, read_feed
+from reelstar.sources.feed import conform_feed, read_feed, read_feed_csv
 from reelstar.sources.tables import read_table
 
 ANCHOR = (costars.ANCHOR_FIRST, costars.ANCHOR_LAST)
@@ -435,9 +435,10 @@ def business_questions(spark, tables_dir):
                                        _credits(spark, tables_dir))
 
 
-def run_catalog_jobs(spark, tables_dir):
-    return pipeline.run_catalog_jobs(spark, _feed(spark, tables_dir), _responses(spark, tables_dir),
-                                     scratch_path(spark, "catalog_run"))
+def run_catalog_jobs(spark, tables_dir, csv=None):
+    """``csv`` names a folder of delivered CSV files to load in place of ``title_feed``."""
+    feed = read_feed_csv(spark, csv) if csv else _feed(spark, tables_dir)
+    return pipeline.run_catalog_jobs(spark, feed, _responses(spark, tables_dir), scratch_path(spark, "catalog_run"))
 
 
 # ------------------------------------------------------------- approximate

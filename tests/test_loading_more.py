@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelstar.__main__ import main
 from reelstar.plans import extend, intake, people, star
 from reelstar.sources.feed import CATALOG_FIELDS, read_feed
 from reelstar.sources.sinks import holds_data
@@ -150,3 +151,16 @@ def test_merge_actor_spellings(spark, odd, tmp_path):
     by_id = dict(persons.values()) | {None: None}
     plain = {r.id: by_id[r.actor_id] for r in star.fact_title(feed).collect()}
     assert {r.id: r.actor_id for r in spark.read.parquet(str(tmp_path / "fact_title")).collect()} == plain
+
+
+def test_command_line_runs_on_csv_files(spark, odd, tmp_path):
+    """Three made-up lines, with the sizes of the star worked out by hand."""
+    lines = [["A", "Movie", None, "Bo Ek, Zoë Tal", "Peru, Chile", "March 1, 2019", "2018", "PG", "90 min", "Drama", "d"],
+             ["B", "Movie", None, "Bo Ek", None, "2019-03-02", "2010", "XX", "9", "Drama, Crime", None],
+             ["A", "TV Show", None, None, "Peru", None, "2011", None, "1 Season", "Crime", "d"]]
+    write_csv(tmp_path / "in" / "a.csv", HEAD, lines)
+    assert main(["run", odd, "--csv", str(tmp_path / "in"), "--out", str(tmp_path / "out")]) == 0
+    rows = {r.name: r.rows for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert {n: rows[n] for n in star.STAR_TABLES} == {"dim_title": 3, "dim_genre": 2, "dim_country": 3, "dim_actor": 3, "fact_title": 4 + 2 + 1}
+    assert rows["dim_actor_labelled"] == 3
+    assert rows["invalid_data_report"] == 1  # the rating XX
