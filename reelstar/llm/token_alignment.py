@@ -198,14 +198,24 @@ def align(docs: DataFrame, byte_level: str, piece_level: str, text: str = "text"
         known = _known_pieces(byte_level, piece_level, link_by)
         cuttable = _piece_level(piece_level)[3]
 
-        def aligned(value: str | None) -> tuple:
-            pieces = (CUT.split(value) if cuttable else [value]) if value else []
-            if new := list({p for p in pieces if p not in known}):
-                if len(known) > REMEMBERED_PIECES:
-                    known.clear()
-                    new = list(set(pieces))
-                for block in _blocks(new):
-                    known.update(zip(block, _align(block, byte_level, piece_level, link_by)))
+        def texts_together(column: pa.Array) -> Iterator[list[list[str]]]:
+            """Pieces of each text, for as many texts as are looked up at once."""
+            group, size = [], 0
+            for value in (v.as_py() for v in column):
+                group.append((CUT.split(value) if cuttable else [value]) if value else [])
+                size += len(value or "")
+                if size >= BLOCK_BYTES:
+                    yield group
+                    group, size = [], 0
+            yield group
+
+        def remember(group: list[list[str]]) -> None:
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
+            for block in _blocks(list({p for pieces in group for p in pieces if p not in known})):
+                known.update(zip(block, _align(block, byte_level, piece_level, link_by)))
+
+        def aligned(pieces: list[str]) -> tuple:
             found = [known[p] for p in pieces]
             if not found or None in found:
                 return np.zeros(4, np.int64), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -223,12 +233,14 @@ def align(docs: DataFrame, byte_level: str, piece_level: str, text: str = "text"
 
         for batch in batches:
             rows, first, links = [], 0, 0
-            for k, value in enumerate(batch.column(text)):
-                rows.append(aligned(value.as_py()))
-                links += int(rows[-1][0][3])
-                if links >= BATCH_LINKS or k == batch.num_rows - 1:
-                    yield packed(batch.slice(first, len(rows)), rows)
-                    rows, first, links = [], k + 1, 0
+            for group in texts_together(batch.column(text)):
+                remember(group)
+                for pieces in group:
+                    rows.append(aligned(pieces))
+                    links += int(rows[-1][0][3])
+                    if links >= BATCH_LINKS or first + len(rows) == batch.num_rows:
+                        yield packed(batch.slice(first, len(rows)), rows)
+                        rows, first, links = [], first + len(rows), 0
 
     return kept.mapInArrow(run, schema)
 
