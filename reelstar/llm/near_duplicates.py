@@ -7,8 +7,8 @@ without another of its places, brings all such pairs together. At the likeness a
 a pair differs in 12 places on average and mostly shares several keys, so pairs beyond 19 are rarely missed either.
 
 Large groups of copies never form all their pairs. Each key links its documents to
-one of them first; after that only documents still apart are compared. Links are
-confirmed on the full shingle sets.
+one of them first. Documents that share a key and are still apart are compared only where
+they share one of their rarest shingles, early enough for the rest of both sets to be alike. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -83,19 +83,6 @@ def _keys() -> Column:
         F.lit(~(((1 << BITS) - 1) << (BITS * p))))) for k in range(CHUNKS) for p in range(PLACES)))
 
 
-def _first_common_key(a: str, b: str, key_number: Column) -> Column:
-    """Whether this is the lowest-numbered key that the two signatures share; so a pair is formed once.
-
-    Equal chunks share all their keys, and chunks with one difference share the key without it. The
-    expression is kept short: the JVM doesn't compile a join whose condition is too long.
-    """
-    chunk = F.floor(key_number / PLACES).cast("int")
-    first = (F.get(a, chunk) != F.get(b, chunk)) | (key_number % PLACES == 0)
-    for k in range(CHUNKS - 1):
-        first = first & ((chunk <= k) | (_differences(F.get(a, F.lit(k)), F.get(b, F.lit(k))) > 1))
-    return first
-
-
 @lru_cache(maxsize=64)
 def _remembered_set(text: str, length: int) -> np.ndarray:
     return shingle_set(text, length)
@@ -189,6 +176,49 @@ def largest_components(placed: DataFrame) -> DataFrame:
             .where("r1 <> r2").select("key", "largest"))
 
 
+def _shingle_rows(length: int):
+    """Every shingle of every text, with a digest and the size of the text's set."""
+    def run(batches):
+        for batch in batches:
+            for at, text in enumerate(batch.column(1)):
+                shingles = shingle_set(text.as_py(), length)
+                same = np.ones(len(shingles), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(same * batch.column(0)[at].as_py()), pa.array(same * shingles.sum(dtype=np.uint64).astype(np.int64)),
+                     pa.array(same * len(shingles)), pa.array(shingles.view(np.int64))], ["_id", "_set", "n", "key"])
+    return run
+
+
+def rare_shingles(texts: DataFrame, percent: int, length: int) -> DataFrame:
+    """The rarest shingles (``key``) of each text, with ``n``, the size of its set, and ``left``, how many shingles of the
+    set are as common or more so, itself included.
+
+    Two sets that are alike enough share one of these: the rarest that they have in common. Edits
+    mostly make shingles that few others have, so copies with many edits meet few of the others here.
+    """
+    rows = texts.mapInArrow(_shingle_rows(length), "_id long, _set long, n long, key long")
+    holders = rows.groupBy("key").agg(F.count("*").alias("holders"))
+    # Repeated rows hold equal shingles, which take one rank.
+    rank = F.dense_rank().over(Window.partitionBy("_id", "_set").orderBy("holders", "key"))
+    return (rows.join(holders, "key").withColumn("left", F.col("n") - rank + 1)
+            .where(100 * F.col("left") >= percent * F.col("n")).select("_id", "key", "n", "left"))
+
+
+def _of_divided_keys(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows (key, _id) whose key lies in several components, with their ``root`` and the key's ``largest`` one."""
+    placed = rows.join(found, "_id", "left").withColumn("root", F.coalesce("root", "_id"))
+    return placed.join(largest_components(placed), "key")
+
+
+def _possible_pairs(x: DataFrame, y: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, root of b) from different components with a rare shingle in common that leaves room for enough others."""
+    x = x.select("key", *(F.col(c).alias(f"{c}_a") for c in ("_id", "root", "n", "left")))
+    common = F.least("left_a", "left")
+    return (x.join(y, (x["key"] == y["key"]) & (F.col("root_a") != F.col("root"))
+                   & (100 * common >= percent * (F.col("n_a") + F.col("n") - common)))
+            .select(F.col("_id_a").alias("a"), F.col("_id").alias("b"), F.col("root").alias("_rb")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
                           shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
@@ -208,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = stored(classes, "shingle-classes")
     signs = classes.select("_class", "_sign")
     key = Window.partitionBy("key")
-    filed = (signs.select("_class", F.posexplode(_keys()).alias("key_number", "key"))
+    filed = (signs.select("_class", F.explode(_keys()).alias("key"))
              .withColumns({"n": F.count("*").over(key),
                            "partner": F.min(F.struct(F.xxhash64("_class", "key").alias("h"), "_class")).over(key)["_class"]})
              .where("n > 1").drop("n"))
@@ -224,17 +254,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = stored(_links(near, texts, percent, shingle_words), "links")
 
     found = components(links)
-    placed = (filed.join(found, F.col("_class") == F.col("_id"), "left")
-              .select("key", "key_number", "_class", F.coalesce("root", "_class").alias("root")))
-    # In each key the largest component needs no pairs of its own: the others are compared with it and each other.
-    placed = (placed.join(largest_components(placed), "key").join(signs, "_class")
-              .select("key", "key_number", "_class", "root", "_sign", (F.col("root") != F.col("largest")).alias("apart")))
-    x = placed.where("apart").select("key", F.col("_class").alias("a"), F.col("root").alias("_ra"), F.col("_sign").alias("_a"))
-    y = placed.select("key", "key_number", F.col("_class").alias("b"), F.col("root").alias("_rb"), F.col("_sign").alias("_b"),
-                      "apart")
-    rest = x.join(y, (x["key"] == y["key"]) & (F.col("_ra") != F.col("_rb")) & (~F.col("apart") | (F.col("a") < F.col("b")))
-                  & (_distance("_a", "_b") <= FAR) & _first_common_key("_a", "_b", F.col("key_number")))
-    links = links.union(_links_by_group(rest.select("a", "b", "_rb"), texts, percent, shingle_words))
+    members = _of_divided_keys(filed.withColumnRenamed("_class", "_id"), found).select("_id").distinct()
+    rare = stored(rare_shingles(texts.join(members, "_id", "left_semi"), percent, shingle_words), "rare-shingles")
+    # First with the holder of each shingle that has the fewest rarer ones: unedited copies are near all others.
+    apart = _of_divided_keys(rare, found)
+    fewest = apart.groupBy("key").agg(F.max_by(F.struct("_id", "root", "n", "left"), F.struct(F.col("left") / F.col("n"), "_id")).alias("x"))
+    near = _possible_pairs(fewest.select("key", "x.*"), apart, percent)
+    links = stored(links.union(_links_by_group(near, texts, percent, shingle_words)), "links")
+    # Then all that are still apart. The largest component needs no pairs of its own: the others are compared with it and each other.
+    apart = _of_divided_keys(rare, components(links))
+    outside = F.col("root") != F.col("largest")
+    rest = _possible_pairs(apart.where(outside), apart.where(~outside), percent).union(
+        _possible_pairs(apart.where(outside), apart.where(outside), percent).where("a < b"))
+    links = links.union(_links_by_group(rest, texts, percent, shingle_words))
     found = components(links)
 
     roots = (classes.select("_d1", "_d2", "_class").join(found, F.col("_class") == F.col("_id"), "left")
