@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
+VALID_TYPES = ["Movie", "TV Show"]
+
 # The twelve valid rating codes, exact and case-sensitive.
 VALID_RATINGS = ["TV-Y", "TV-Y7", "TV-G", "TV-PG", "TV-14", "TV-MA",
                  "G", "PG", "PG-13", "R", "NC-17", "UR"]

@@ -488,3 +488,19 @@ def readable_catalogue(spark, tables_dir):
 def genre_country_counts(spark, tables_dir):
     _, credits, _, genres, countries = _star(spark, tables_dir)
     return catalogue.genre_country_counts(credits, genres, countries)
+
+
+def related_titles(spark, tables_dir):
+    return catalogue.related_titles(_credits(spark, tables_dir), _titles(spark, tables_dir))
+
+
+def actress_share(spark, tables_dir):
+    return catalogue.actress_share(_credits(spark, tables_dir), _titles(spark, tables_dir), _actors(spark, tables_dir))
+
+
+def repair_feed_values(spark, tables_dir):
+    return intake.repair_feed_values(spark, _feed(spark, tables_dir), scratch_path(spark, "repaired_feed"))
+
+
+def enforce_star_constraints(spark, tables_dir):
+    return intake.enforce_star_constraints(spark, _tables(spark, tables_dir), scratch_path(spark, "constrained_star"))

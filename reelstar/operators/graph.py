@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.lookup import BROADCAST_MAX_ROWS
 from reelstar.session import checkpoint_root
 
+# Rows of one id each that may go to every task: 16 MB of ids.
+BROADCAST_MAX_ROWS = 2_000_000
+
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df

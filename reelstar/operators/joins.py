@@ -51,3 +51,25 @@ def semi_join(left: DataFrame, right_keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right_keys``, each kept as often
     as it is stored."""
     return left.join(right_keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+
+
+# Members of one group that a task pairs with as many others.
+BLOCK_MEMBERS = 512
+
+
+def pairs_within(rows: DataFrame, group: str, member: str, low: str, high: str, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """``group`` with ``low`` < ``high`` for every two members of a group; ``rows`` are distinct and not null.
+
+    A large group is dealt into blocks by hash, and each two blocks meet under a key of their own. So the
+    pairs of one group spread over many tasks, and a member is sent once for each block, not for each pair.
+    """
+    large = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks")).where("_blocks > 1")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = (rows.join(large, group, "left").withColumn("_blocks", blocks)
+             .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks").cast("int")))
+    first = dealt.select(group, F.col(member).alias("_a"), F.col("_own").alias("_p"),
+                         F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_q"))
+    second = dealt.select(group, F.col(member).alias("_b"), F.explode(F.sequence(F.lit(0), "_own")).alias("_p"),
+                          F.col("_own").alias("_q"))
+    return (first.join(second, [group, "_p", "_q"]).where("_p < _q OR _a < _b")
+            .select(group, F.least("_a", "_b").alias(low), F.greatest("_a", "_b").alias(high)))

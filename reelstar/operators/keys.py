@@ -1,10 +1,9 @@
 """Dense keys and running offsets in a global order, without a global window.
 
-A window over the whole table would move every row to one task. Instead the
-order is cut into buckets that are monotone in it (``order div bucket_rows``
-for an integral order key), each bucket is numbered by a window partitioned
-by bucket, and a running sum over the small table of bucket totals gives each
-bucket its offset.
+A window over the whole table would move every row to one task. Instead Spark
+samples the order columns and stores the rows in ranges of about equal size, whether
+positions are dense, sparse or clustered. Each range is numbered by itself, and a
+running sum over the small table of range totals gives it its offset.
 """
 
 from __future__ import annotations
@@ -12,58 +11,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_ROWS = 1 << 20
+from reelstar.sources.sinks import staged
 
+# monotonically_increasing_id holds the partition above these bits and the place in it below.
+PLACE_BITS = 33
 
-def _bucket_expr(order_cols: list[str], bucket_rows: int) -> Column:
-    return F.floor(F.col(order_cols[0]) / F.lit(bucket_rows)).cast("bigint")
 
+def in_ranges(df: DataFrame, order_cols: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` with ``_at``, which rises with ``order_cols``: the number of a row's range, then its place in the range.
+
+    The rows are stored, so every reader sees the same ranges. By default there is one range for each shuffle partition.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(ranges, *order_cols).sortWithinPartitions(*order_cols)
+    return staged(ordered.withColumn("_at", F.monotonically_increasing_id()), "ordered-rows")
 
-def running_offsets(df: DataFrame, order_cols: list[str], weight: Column | None,
-                    out: str, bucket: Column | None = None,
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    return running_sums(df, order_cols, {out: weight}, bucket, bucket_rows)
+
+def running_offsets(df: DataFrame, order_cols: list[str], weight: Column | None, out: str,
+                    bucket: Column | None = None, ranges: int | None = None) -> DataFrame:
+    return running_sums(df, order_cols, {out: weight}, bucket, ranges)
 
 
 def running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column | None],
-                 bucket: Column | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 bucket: Column | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows before this one.
 
     Rows are ordered by ``order_cols``, which must be unique. ``weight`` of
     None counts rows, so ``out`` becomes a 0-based dense position. ``bucket``
-    must be non-decreasing in the order; by default it cuts the first order
-    column into ranges of ``bucket_rows`` values.
-
-    The rows are shuffled once, by bucket, for the numbering; the bucket
-    totals are a map-side combined count of the same input (a shuffled
-    upstream is reused, not recomputed), ranked by a window over the table of
-    totals, which has one row per non-empty bucket. That table is joined back
-    on the bucket key, the same partitioning the numbering window needs, so
-    the join adds no exchange; adaptive execution broadcasts it when small.
+    must be non-decreasing in the order; by default rows are stored in measured ranges.
+
+    The range totals are a map-side combined sum, ranked by a window over the table of
+    totals, which has one row for each range. Positions in measured ranges need
+    no further shuffle; other weights are summed by a window for each range.
     """
-    names = list(weights)
-    b = bucket if bucket is not None else _bucket_expr(order_cols, bucket_rows)
-    tagged = df.withColumn("_bk", b)
-    for i, n in enumerate(names):
-        w = weights[n]
-        tagged = tagged.withColumn(f"_w{i}", F.lit(1).cast("bigint") if w is None else w.cast("bigint"))
-    totals = tagged.groupBy("_bk").agg(*[F.sum(f"_w{i}").alias(f"_bt{i}") for i in range(len(names))])
-    # One row per bucket: a single ordered window over it is cheap.
+    measured = bucket is None
+    if measured:
+        df, order_cols, bucket = in_ranges(df, order_cols, ranges), ["_at"], F.shiftright("_at", PLACE_BITS)
+    tagged = df.withColumn("_bk", bucket).withColumns(
+        {f"_w{i}": F.lit(1).cast("bigint") if w is None else w.cast("bigint") for i, w in enumerate(weights.values())})
+    totals = tagged.groupBy("_bk").agg(*(F.sum(f"_w{i}").alias(f"_bt{i}") for i in range(len(weights))))
+    # One row for each range: a single ordered window over it is cheap.
     before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_bk", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).cast("bigint")
-                                    .alias(f"_bs{i}") for i in range(len(names))])
+    starts = totals.select("_bk", *(F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).alias(f"_bs{i}")
+                                    for i in range(len(weights))))
     within = Window.partitionBy("_bk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = tagged.join(starts, "_bk", "left")
-    for i, n in enumerate(names):
-        out = out.withColumn(n, (F.col(f"_bs{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0)))
-                             .cast("bigint"))
-    return out.drop("_bk", *[f"_w{i}" for i in range(len(names))], *[f"_bs{i}" for i in range(len(names))])
+    for i, (name, weight) in enumerate(weights.items()):
+        place = (F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) if measured and weight is None
+                 else F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0)))
+        out = out.withColumn(name, (F.col(f"_bs{i}") + place).cast("bigint"))
+    return out.drop("_at", "_bk", *(f"{c}{i}" for c in ("_w", "_bs") for i in range(len(weights))))
 
 
 def dense_ids(df: DataFrame, order_cols: list[str], out: str, start: int = 0,
-              bucket: Column | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+              bucket: Column | None = None, ranges: int | None = None) -> DataFrame:
     """Dense ids ``start, start+1, ...`` in the order of ``order_cols`` (unique)."""
-    ranked = running_offsets(df, order_cols, None, "_pos", bucket, bucket_rows)
+    ranked = running_offsets(df, order_cols, None, "_pos", bucket, ranges)
     return ranked.withColumn(out, (F.col("_pos") + F.lit(start)).cast("bigint")).drop("_pos")
 
 

@@ -1,21 +1,10 @@
-"""Lookups from a natural key to an id, and size-checked broadcasting."""
+"""Lookups from a natural key to an id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond ``max_rows`` the
-    join stays a shuffle join (where adaptive execution may still pick a
-    broadcast from runtime sizes)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def last_by_key(dim: DataFrame, key: str, value: str, order: str, out: str) -> DataFrame:
     """One row per non-null key: the ``value`` of its row with the largest ``order``."""

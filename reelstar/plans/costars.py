@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.aggregates import count_distinct_having
 from reelstar.operators.graph import bfs_hops, connected_components
+from reelstar.operators.joins import pairs_within
 
 # The anchor actor of the co-star questions.
 ANCHOR_FIRST, ANCHOR_LAST = "Marisol", "Venkaro"
@@ -41,15 +42,8 @@ def inner_join_names(credits: DataFrame, actors: DataFrame) -> DataFrame:
 
 
 def shared_title_pairs(credits: DataFrame) -> DataFrame:
-    """show_id, actor_a < actor_b for every pair of actors credited on a title.
-
-    Both sides are the distinct pairs; adaptive execution splits a title with
-    a very large cast across tasks on both sides of the join.
-    """
-    p = title_actor_pairs(credits)
-    a = p.select("show_id", F.col("actor_id").alias("actor_a"))
-    b = p.select("show_id", F.col("actor_id").alias("actor_b"))
-    return a.join(b, "show_id").where(F.col("actor_a") < F.col("actor_b")).select("show_id", "actor_a", "actor_b")
+    """show_id, actor_a < actor_b for every pair of actors credited on a title."""
+    return pairs_within(title_actor_pairs(credits), "show_id", "actor_id", "actor_a", "actor_b")
 
 
 def costar_pair_counts(credits: DataFrame, min_shared: int = 2) -> DataFrame:
@@ -61,9 +55,7 @@ def costar_pair_counts(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     p = title_actor_pairs(credits)
     busy = count_distinct_having(p, "actor_id", "show_id", "_n", more_than=min_shared - 1).select("actor_id")
     p = p.join(busy, "actor_id", "left_semi")
-    a = p.select("show_id", F.col("actor_id").alias("actor_a"))
-    b = p.select("show_id", F.col("actor_id").alias("actor_b"))
-    pairs = a.join(b, "show_id").where(F.col("actor_a") < F.col("actor_b"))
+    pairs = pairs_within(p, "show_id", "actor_id", "actor_a", "actor_b")
     return (pairs.groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("shared_titles"))
             .where(F.col("shared_titles") >= min_shared))
 

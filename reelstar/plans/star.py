@@ -4,9 +4,10 @@ Keys are positions. ``show_id`` is the 0-based position of a line in
 ``row_pos`` order; genre, country and actor ids number the distinct items
 from 1 in order of first appearance (``row_pos``, then position in the list);
 the fact ``id`` is the 0-based position of a (line, genre, country, actor)
-combination. All keys are computed with bucketed windows, never a window over
-the whole table, and the fact ``id`` needs no sort at all: it is the line's
-running offset plus the combination's position inside the line.
+combination: the line's running offset plus the combination's position inside the line.
+
+Two narrow tables are made from the feed and stored: the lines with their numbers, and
+the items of all lists. The title dimension needs the feed's text once more; everything else comes from these two.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from reelstar.functions.text import first_name, last_name, split_list
 from reelstar.operators.explode import explode_list, first_seen
 from reelstar.operators.keys import dense_ids, running_sums
-from reelstar.operators.lookup import broadcast_if_small, last_by_key
+from reelstar.operators.lookup import last_by_key
 from reelstar.sources.feed import conform_feed
-from reelstar.sources.sinks import table_rows, write_once
+from reelstar.sources.sinks import holds_data, staged, table_rows, write_once
 
 TITLE_COLUMNS = ["show_id", "title", "type", "director", "release_year", "rating",
                  "duration", "date_added", "description"]
@@ -31,12 +32,13 @@ def surrogate_keys(scanned: DataFrame) -> DataFrame:
     return dense_ids(scanned.select("row_pos"), ["row_pos"], "show_id", start=0)
 
 
-def dim_title(scanned: DataFrame) -> DataFrame:
-    """One row per line with typed attributes and the 0-based show_id."""
-    typed = conform_feed(scanned).select(
-        "row_pos", "title", "type", "director", "release_year", "rating",
-        "duration", "date_added", "description")
-    return dense_ids(typed, ["row_pos"], "show_id", start=0).select(*TITLE_COLUMNS)
+def dim_title(scanned: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """One row per line with typed attributes and the 0-based show_id.
+
+    Only positions are sorted; the text meets its number in a join. ``lines`` may hold ``numbered_lines`` already.
+    """
+    ids = surrogate_keys(scanned) if lines is None else lines.select("row_pos", F.col("line_id").alias("show_id"))
+    return conform_feed(scanned, ["row_pos"]).join(ids, "row_pos").select(*TITLE_COLUMNS)
 
 
 def split_field(scanned: DataFrame, field: str, pos: str, item: str,
@@ -54,10 +56,38 @@ def first_items(scanned: DataFrame, field: str, value: str, null_item: str | Non
     return first_seen(items, value, "row_pos", "pos", "first_row_pos", "first_pos")
 
 
-def number_members(seen: DataFrame, value: str, id_col: str, out_value: str) -> DataFrame:
-    """Distinct items numbered from 1 in order of first appearance."""
-    numbered = dense_ids(seen, ["first_row_pos", "first_pos"], id_col, start=1)
-    return numbered.select(id_col, F.col(value).alias(out_value))
+# List fields of a line, by the tag of their items.
+GENRE, COUNTRY, ACTOR = 0, 1, 2
+LIST_FIELDS = {GENRE: "listed_in", COUNTRY: "country", ACTOR: "cast"}
+
+
+def _tagged(tag: int) -> Column:
+    items = F.coalesce(split_list(F.col(LIST_FIELDS[tag])), F.array(F.lit(None).cast("string")))
+    return F.transform(items, lambda x, i: F.struct(F.lit(tag).alias("field"), i.alias("pos"), x.alias("item")))
+
+
+def line_items(scanned: DataFrame, *fields: int) -> DataFrame:
+    """row_pos, field, pos and item for every item of the given lists, or of all. A null list is one null item."""
+    return scanned.select("row_pos", F.inline(F.concat(*map(_tagged, fields or LIST_FIELDS))))
+
+
+def members(items: DataFrame) -> DataFrame:
+    """field, item and id of every distinct item, numbered from 1 in each field by first appearance.
+
+    A missing cast is the member ''; other missing lists are a null member.
+    """
+    named = items.select("row_pos", "pos", F.struct("field", F.when(
+        F.col("field") == ACTOR, F.coalesce("item", F.lit(""))).otherwise(F.col("item")).alias("item")).alias("member"))
+    seen = first_seen(named, "member", "row_pos", "pos", "first_row_pos", "first_pos").select(
+        "member.*", "first_row_pos", "first_pos")
+    numbered = staged(dense_ids(seen, ["field", "first_row_pos", "first_pos"], "_n"), "star-members")
+    starts = numbered.groupBy("field").agg(F.min("_n").alias("_start"))
+    return numbered.join(starts, "field").select("field", "item", (F.col("_n") - F.col("_start") + 1).alias("id"))
+
+
+def _dimension(scanned: DataFrame, found: DataFrame | None, field: int, key: str, name: str) -> DataFrame:
+    found = members(line_items(scanned, field)) if found is None else found
+    return found.where(F.col("field") == field).select(F.col("id").alias(key), F.col("item").alias(name))
 
 
 def distinct_first_seen_genres(scanned: DataFrame) -> DataFrame:
@@ -65,12 +95,13 @@ def distinct_first_seen_genres(scanned: DataFrame) -> DataFrame:
     return first_items(scanned, "listed_in", "listed_in")
 
 
-def dim_genre(scanned: DataFrame) -> DataFrame:
-    return number_members(first_items(scanned, "listed_in", "item"), "item", "listed_in_id", "listed_in")
+def dim_genre(scanned: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """Distinct genres with 1-based ids. ``found`` may hold the ``members`` of the feed already, as for the other two."""
+    return _dimension(scanned, found, GENRE, "listed_in_id", "listed_in")
 
 
-def dim_country(scanned: DataFrame) -> DataFrame:
-    return number_members(first_items(scanned, "country", "item"), "item", "country_id", "country")
+def dim_country(scanned: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    return _dimension(scanned, found, COUNTRY, "country_id", "country")
 
 
 def cast_names(scanned: DataFrame) -> DataFrame:
@@ -78,17 +109,16 @@ def cast_names(scanned: DataFrame) -> DataFrame:
     return split_field(scanned, "cast", "pos", "full_name", null_item="").select("full_name").distinct()
 
 
-def dim_actor(scanned: DataFrame, sep: str = "") -> DataFrame:
+def dim_actor(scanned: DataFrame, found: DataFrame | None = None, sep: str = "") -> DataFrame:
     """Distinct cast names with 1-based ids, first names and joined last names.
 
     A null cast contributes the member ''. Names are exact text, so case
     variants are different actors. Last-name pieces are joined with ``sep``
     (nothing by default; ' ' keeps the name's own spacing).
     """
-    members = number_members(first_items(scanned, "cast", "item", null_item=""), "item", "actor_id", "full_name")
-    return members.select("actor_id", "full_name",
-                          first_name(F.col("full_name")).alias("first_name"),
-                          last_name(F.col("full_name"), sep).alias("last_name"))
+    return _dimension(scanned, found, ACTOR, "actor_id", "full_name").select(
+        "actor_id", "full_name", first_name(F.col("full_name")).alias("first_name"),
+        last_name(F.col("full_name"), sep).alias("last_name"))
 
 
 def multi_explode(scanned: DataFrame) -> DataFrame:
@@ -110,17 +140,8 @@ def _n_items(list_col: Column) -> Column:
     return F.when(list_col.isNull(), F.lit(1)).otherwise(F.size(list_col)).cast("bigint")
 
 
-# Field tags of the item explode in the fact build.
-_GENRE, _COUNTRY, _ACTOR = 0, 1, 2
-
-
-def _tagged(list_col: Column, tag: int) -> Column:
-    arr = F.coalesce(list_col, F.array(F.lit(None).cast("string")))
-    return F.transform(arr, lambda x, i: F.struct(F.lit(tag).alias("f"), i.alias("p"), x.alias("v")))
-
-
 def _ids(collected: Column, tag: int) -> Column:
-    return F.transform(F.filter(collected, lambda s: s["f"] == tag), lambda s: s["id"])
+    return F.transform(F.filter(collected, lambda s: s["field"] == tag), lambda s: s["id"])
 
 
 def numbered_titles(scanned: DataFrame) -> DataFrame:
@@ -141,72 +162,61 @@ def title_links(scanned: DataFrame) -> DataFrame:
     return numbered_titles(scanned).select("row_pos", "show_id_by_title")
 
 
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """row_pos, title, the 0-based line_id, the items of each list and ``start``, the fact rows of all earlier lines."""
+    sizes = {f"n_{field}": _n_items(split_list(F.col(field))) for field in LIST_FIELDS.values()}
+    lines = scanned.select("row_pos", "title", *(size.alias(name) for name, size in sizes.items()))
+    rows = F.col("n_listed_in") * F.col("n_country") * F.col("n_cast")
+    return running_sums(lines, ["row_pos"], {"line_id": None, "start": rows})
+
+
 def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
                countries: DataFrame | None = None, actors: DataFrame | None = None,
-               link: str = "title") -> DataFrame:
+               link: str = "title", items: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """The credit fact: one row per combination of multi_explode with dimension ids.
 
     ``id`` orders rows by row_pos, genre_pos, country_pos, actor_pos. A null
     cast gives a null actor_id (not the '' member); an empty item from a
-    trailing separator gets the '' member's id. Stored dimensions may be
-    passed in; otherwise they are derived from the same feed. ``link='row'``
-    gives each line's credits the line's own show_id instead.
-
-    Plan: on a narrow table of line attributes, one bucketed pass numbers the
-    lines and gives each its offset in the fact (running sum of genres x
-    countries x actors), and a grouped max links each title to its last line.
-    Separately, one explode turns the three lists into tagged items carrying
-    only their line and position; they are matched to their dimension (the
-    small genre and country tables broadcast after a size check, the actor
-    table by a shuffle join) and grouped back per line into id arrays, which
-    meet the line attributes in one join on row_pos. The cross product is
-    then generated inside each line, and the fact id needs no sort.
+    trailing separator gets the '' member's id. ``link='row'`` gives each line's credits
+    the line's own show_id instead of that of the last line with its title. Stored dimensions,
+    ``line_items`` and ``numbered_lines`` may be passed in; what is missing is derived from the feed.
+
+    Items are matched to their dimension (genres and countries in one join, actors in
+    another, each broadcast by Spark if small) and grouped back per line into id
+    arrays. The combinations are then generated inside each line, so the fact id needs no sort.
     """
-    genres = dim_genre(scanned) if genres is None else genres
-    countries = dim_country(scanned) if countries is None else countries
-    actors = dim_actor(scanned) if actors is None else actors
-
-    g, c, a = (split_list(F.col(x)) for x in ("listed_in", "country", "cast"))
-    # Line attributes on a narrow table: sizes, own number, fact offset, title link.
-    lines = scanned.select("row_pos", "title", _n_items(g).alias("_ng"), _n_items(c).alias("_nc"),
-                           _n_items(a).alias("_na"))
-    lines = running_sums(lines, ["row_pos"], {"_sid": None,
-                                              "_start": F.col("_ng") * F.col("_nc") * F.col("_na")})
+    items = staged(line_items(scanned), "line-items") if items is None else items
+    lines = staged(numbered_lines(scanned), "numbered-lines") if lines is None else lines
+    found = members(items) if any(d is None for d in (genres, countries, actors)) else None
+    genres = dim_genre(scanned, found) if genres is None else genres
+    countries = dim_country(scanned, found) if countries is None else countries
+    actors = dim_actor(scanned, found) if actors is None else actors
+
+    def side(dim: DataFrame, value: str, key: str, field: int) -> DataFrame:
+        return dim.where(F.col(value).isNotNull()).select(
+            F.lit(field).alias("field"), F.col(value).alias("item"), F.col(key).alias("id"))
+
+    small = side(genres, "listed_in", "listed_in_id", GENRE).unionByName(side(countries, "country", "country_id", COUNTRY))
+    matched = [items.where(fits).join(known, ["field", "item"], "left").select("row_pos", "field", "pos", "id")
+               for fits, known in ((F.col("field") != ACTOR, small),
+                                   (F.col("field") == ACTOR, side(actors, "full_name", "actor_id", ACTOR)))]
+    per_line = matched[0].unionByName(matched[1]).groupBy("row_pos").agg(
+        F.array_sort(F.collect_list(F.struct("field", "pos", "id"))).alias("_ids"))
+    per_line = per_line.select("row_pos", _ids(F.col("_ids"), GENRE).alias("_gi"),
+                               _ids(F.col("_ids"), COUNTRY).alias("_ci"), _ids(F.col("_ids"), ACTOR).alias("_ai"))
     if link == "row":
-        lines = lines.withColumnRenamed("_sid", "show_id")
+        lines = lines.withColumn("show_id", F.col("line_id"))
     else:
-        last = last_by_key(lines, "title", "_sid", "row_pos", "show_id")
-        lines = lines.join(last, "title", "left")
-    lines = lines.select("row_pos", "show_id", "_start", "_ng", "_nc", "_na")
-
-    # Items straight from the scan, carrying only their line and position.
-    items = scanned.select("row_pos", F.explode(F.concat(_tagged(g, _GENRE), _tagged(c, _COUNTRY),
-                                                         _tagged(a, _ACTOR))).alias("_it"))
-    items = items.select("row_pos", F.col("_it.f").alias("f"), F.col("_it.p").alias("p"), F.col("_it.v").alias("v"))
-
-    def side(dim, value, key, tag):
-        return dim.select(F.lit(tag).alias("_f"), F.col(value).alias("_v"), F.col(key).alias("id")) \
-            .where(F.col("_v").isNotNull())
-
-    small = broadcast_if_small(side(genres, "listed_in", "listed_in_id", _GENRE)
-                               .unionByName(side(countries, "country", "country_id", _COUNTRY)))
-    big = side(actors, "full_name", "actor_id", _ACTOR)
-    on_small = items.where(F.col("f") != _ACTOR).join(
-        small, (F.col("f") == F.col("_f")) & (F.col("v") == F.col("_v")), "left")
-    on_big = items.where(F.col("f") == _ACTOR).join(big, F.col("v") == F.col("_v"), "left")
-    matched = on_small.select("row_pos", "f", "p", "id").unionByName(on_big.select("row_pos", "f", "p", "id"))
-
-    per_line = matched.groupBy("row_pos").agg(F.array_sort(F.collect_list(F.struct("f", "p", "id"))).alias("_ids"))
-    per_line = per_line.select("row_pos", _ids(F.col("_ids"), _GENRE).alias("_gi"),
-                               _ids(F.col("_ids"), _COUNTRY).alias("_ci"), _ids(F.col("_ids"), _ACTOR).alias("_ai"))
-    per_line = per_line.join(lines, "row_pos")
-    gx = per_line.select("*", F.posexplode("_gi").alias("_gp", "listed_in_id"))
-    cx = gx.select("*", F.posexplode("_ci").alias("_cp", "country_id"))
-    ax = cx.select("*", F.posexplode("_ai").alias("_ap", "actor_id"))
-    fact_id = F.col("_start") + (F.col("_gp") * F.col("_nc") + F.col("_cp")) * F.col("_na") + F.col("_ap")
-    return ax.select(fact_id.cast("bigint").alias("id"), F.col("show_id").cast("bigint"),
-                     F.col("actor_id").cast("bigint"), F.col("listed_in_id").cast("bigint"),
-                     F.col("country_id").cast("bigint"))
+        # Lines without a title match nothing; their position spreads them over the join's tasks.
+        last = last_by_key(lines, "title", "line_id", "row_pos", "show_id").withColumn("_spread", F.lit(0).cast("bigint"))
+        spread = F.when(F.col("title").isNull(), F.col("row_pos")).otherwise(0)
+        lines = lines.withColumn("_spread", spread).join(last, ["title", "_spread"], "left")
+    rows = per_line.join(lines.drop("title"), "row_pos")
+    rows = rows.select("*", F.posexplode("_gi").alias("_gp", "listed_in_id"))
+    rows = rows.select("*", F.posexplode("_ci").alias("_cp", "country_id"))
+    rows = rows.select("*", F.posexplode("_ai").alias("_ap", "actor_id"))
+    place = (F.col("_gp") * F.col("n_country") + F.col("_cp")) * F.col("n_cast") + F.col("_ap")
+    return rows.withColumn("id", F.col("start") + place).select(*(F.col(c).cast("bigint") for c in FACT_COLUMNS))
 
 
 STAR_TABLES = ["dim_title", "dim_genre", "dim_country", "dim_actor", "fact_title"]
@@ -218,11 +228,12 @@ def build_star(spark, scanned: DataFrame, locations: dict[str, str], link: str =
     A location that already holds data is left as it is, so a rerun is a no-op
     per table. Returns table_name and the row count each location holds.
     """
-    builders = {"dim_title": dim_title, "dim_genre": dim_genre,
-                "dim_country": dim_country, "dim_actor": dim_actor}
-    for name, build in builders.items():
-        write_once(spark, build(scanned), locations[name])
-    stored = {n: spark.read.parquet(locations[n]) for n in ("dim_genre", "dim_country", "dim_actor")}
-    write_once(spark, fact_title(scanned, stored["dim_genre"], stored["dim_country"], stored["dim_actor"], link),
-               locations["fact_title"])
+    if not all(holds_data(spark, locations[n]) for n in STAR_TABLES):
+        lines, items = staged(numbered_lines(scanned), "numbered-lines"), staged(line_items(scanned), "line-items")
+        found = members(items)
+        for name, table in {"dim_title": dim_title(scanned, lines), "dim_genre": dim_genre(scanned, found),
+                            "dim_country": dim_country(scanned, found), "dim_actor": dim_actor(scanned, found)}.items():
+            write_once(spark, table, locations[name])
+        stored = [spark.read.parquet(locations[n]) for n in ("dim_genre", "dim_country", "dim_actor")]
+        write_once(spark, fact_title(scanned, *stored, link, items, lines), locations["fact_title"])
     return table_rows(spark, [(n, locations[n]) for n in STAR_TABLES])

@@ -87,7 +87,7 @@ def test_first_seen_takes_any_position(spark):
 
 def test_dense_ids_with_gaps(spark):
     df = spark.createDataFrame([(p,) for p in [10, 3, 1_000_000, 7, 2_500_000]], "row_pos long")
-    got = {r.row_pos: r.k for r in dense_ids(df, ["row_pos"], "k", start=1, bucket_rows=1000).collect()}
+    got = {r.row_pos: r.k for r in dense_ids(df, ["row_pos"], "k", start=1, ranges=1000).collect()}
     assert got == {3: 1, 7: 2, 10: 3, 1_000_000: 4, 2_500_000: 5}
 
 

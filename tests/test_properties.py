@@ -29,7 +29,7 @@ def test_names_and_lists_match_python(spark, values):
 @SETTINGS
 @given(st.sets(st.integers(min_value=0, max_value=10 ** 9), min_size=1, max_size=60),
        st.integers(min_value=1, max_value=50))
-def test_dense_ids_are_ranks_for_any_bucket_size(spark, positions, bucket_rows):
+def test_dense_ids_are_ranks_for_any_number_of_ranges(spark, positions, ranges):
     df = spark.createDataFrame([(p,) for p in positions], "row_pos long")
-    got = {r.row_pos: r.k for r in dense_ids(df, ["row_pos"], "k", bucket_rows=bucket_rows).collect()}
+    got = {r.row_pos: r.k for r in dense_ids(df, ["row_pos"], "k", ranges=ranges).collect()}
     assert got == {p: i for i, p in enumerate(sorted(positions))}

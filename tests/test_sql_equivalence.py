@@ -68,6 +68,8 @@ CASES = {
     "missing_data_report": (jobs.missing_data_report, quality.MISSING_DATA_REPORT_SQL),
     "quality_scorecard": (jobs.quality_scorecard, quality.QUALITY_SCORECARD_SQL),
     "genre_country_counts": (jobs.genre_country_counts, catalogue.GENRE_COUNTRY_COUNTS_SQL),
+    "related_titles": (jobs.related_titles, catalogue.RELATED_TITLES_SQL),
+    "actress_share": (jobs.actress_share, catalogue.ACTRESS_SHARE_SQL),
     "readable_catalogue": (jobs.readable_catalogue, catalogue.READABLE_CATALOGUE_SQL),
     "anti_join": (jobs.anti_join_actors, quality.ANTI_JOIN_SQL),
     "anti_join_not_in": (jobs.anti_join_not_in_actors, quality.ANTI_JOIN_NOT_IN_SQL),

@@ -97,10 +97,10 @@ def test_keys_survive_repartitioning(spark, sf01):
 def test_small_buckets_give_the_same_keys(spark, sf01):
     from reelstar.operators.keys import dense_ids, running_offsets
     feed = read_feed(spark, f"{sf01}/title_feed.parquet").select("row_pos")
-    a = dense_ids(feed, ["row_pos"], "k", bucket_rows=1 << 20).orderBy("row_pos").toPandas()
-    b = dense_ids(feed, ["row_pos"], "k", bucket_rows=97).orderBy("row_pos").toPandas()
+    a = dense_ids(feed, ["row_pos"], "k", ranges=1).orderBy("row_pos").toPandas()
+    b = dense_ids(feed, ["row_pos"], "k", ranges=97).orderBy("row_pos").toPandas()
     assert list(a.k) == list(b.k) == list(range(len(a)))
-    w = running_offsets(feed, ["row_pos"], F.col("row_pos") % 3, "s", bucket_rows=50).orderBy("row_pos").toPandas()
+    w = running_offsets(feed, ["row_pos"], F.col("row_pos") % 3, "s", ranges=50).orderBy("row_pos").toPandas()
     expect = (a.row_pos % 3).cumsum() - (a.row_pos % 3)
     assert list(w.s) == list(expect)
 
