@@ -25,8 +25,12 @@ HASHES = 2
 RANGE_ROWS = 5_000
 
 
+# Line breaks and the marks that end a sentence in Latin, Chinese, Japanese, Hindi, Arabic and Urdu text.
+SENTENCE_ENDS = r"[\n.!?。！？।؟۔]+"
+
+
 def sentences(text: Column) -> Column:
-    parts = F.split(F.coalesce(text, F.lit("")), r"[\n.!?]+")
+    parts = F.split(F.coalesce(text, F.lit("")), SENTENCE_ENDS)
     return F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
 
 

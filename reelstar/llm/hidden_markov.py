@@ -208,8 +208,11 @@ def _training_round(model: Model):
 
 def train(encoded: DataFrame, shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over ``encoded`` (column ``symbols``); the start is fitted to a few of its texts."""
-    sample = encoded.orderBy(F.xxhash64("_row"), "_row").select("symbols").limit(START_TEXTS).collect()
-    model = first_model([np.array(r.symbols[:TRAINING_TOKENS]) for r in sample], shares, states)
+    # Chosen by hash and cut before they leave their tasks: about START_TEXTS reach the driver, whatever the corpus.
+    share = START_TEXTS / max(1, encoded.count())
+    chosen = encoded.where(F.pmod(F.xxhash64("_row"), F.lit(1 << 30)) < share * (1 << 30)).select(
+        "_row", F.slice("symbols", 1, TRAINING_TOKENS).alias("symbols")).dropDuplicates(["_row"])
+    model = first_model([np.array(r.symbols) for r in sorted(chosen.collect())], shares, states)
     names = [f"s{k}" for k in range(states)]
     for _ in range(rounds):
         schema = "symbol long, " + ", ".join(f"{n} float" for n in names)

@@ -16,6 +16,12 @@ def test_sums_and_order(spark):
     assert [tuple(r) for r in got] == [(True, True, True, 1.0)] * 3
 
 
+def test_sentences_of_other_scripts(spark):
+    texts = ["你好。再见！", "नमस्ते। फिर मिलेंगे।", "مرحبا؟ نعم۔", None, ""]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").orderBy("k")
+    assert [len(r[0]) for r in docs.select(fp.sentences(F.col("t"))).collect()] == [2, 2, 2, 0, 0]
+
+
 def test_counts_wrap_without_spilling(spark):
     full = [fp.PLACES] * (21 * fp.HASHES) + [1]
     one = [fp.ONES] * (21 * fp.HASHES) + [1]
