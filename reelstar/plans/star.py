@@ -80,7 +80,7 @@ def members(items: DataFrame) -> DataFrame:
         F.col("field") == ACTOR, F.coalesce("item", F.lit(""))).otherwise(F.col("item")).alias("item")).alias("member"))
     seen = first_seen(named, "member", "row_pos", "pos", "first_row_pos", "first_pos").select(
         "member.*", "first_row_pos", "first_pos")
-    numbered = staged(dense_ids(seen, ["field", "first_row_pos", "first_pos"], "_n"), "star-members")
+    numbered = dense_ids(seen, ["field", "first_row_pos", "first_pos"], "_n")
     starts = numbered.groupBy("field").agg(F.min("_n").alias("_start"))
     return numbered.join(starts, "field").select("field", "item", (F.col("_n") - F.col("_start") + 1).alias("id"))
 
@@ -186,7 +186,7 @@ def fact_title(scanned: DataFrame, genres: DataFrame | None = None,
     arrays. The combinations are then generated inside each line, so the fact id needs no sort.
     """
     items = staged(line_items(scanned), "line-items") if items is None else items
-    lines = staged(numbered_lines(scanned), "numbered-lines") if lines is None else lines
+    lines = numbered_lines(scanned) if lines is None else lines
     found = members(items) if any(d is None for d in (genres, countries, actors)) else None
     genres = dim_genre(scanned, found) if genres is None else genres
     countries = dim_country(scanned, found) if countries is None else countries
@@ -229,7 +229,7 @@ def build_star(spark, scanned: DataFrame, locations: dict[str, str], link: str =
     per table. Returns table_name and the row count each location holds.
     """
     if not all(holds_data(spark, locations[n]) for n in STAR_TABLES):
-        lines, items = staged(numbered_lines(scanned), "numbered-lines"), staged(line_items(scanned), "line-items")
+        lines, items = numbered_lines(scanned), staged(line_items(scanned), "line-items")
         found = members(items)
         for name, table in {"dim_title": dim_title(scanned, lines), "dim_genre": dim_genre(scanned, found),
                             "dim_country": dim_country(scanned, found), "dim_actor": dim_actor(scanned, found)}.items():
