@@ -20,10 +20,10 @@ PLACE_BITS = 33
 def in_ranges(df: DataFrame, order_cols: list[str], ranges: int | None = None) -> DataFrame:
     """``df`` with ``_at``, which rises with ``order_cols``: the number of a row's range, then its place in the range.
 
-    The rows are stored, so every reader sees the same ranges. By default there is one range for each shuffle partition.
+    The rows are stored, so every reader sees the same ranges. By default there is one range for each
+    shuffle partition, and adaptive execution joins small ones.
     """
-    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(ranges, *order_cols).sortWithinPartitions(*order_cols)
+    ordered = df.repartitionByRange(*([ranges] if ranges else []), *order_cols).sortWithinPartitions(*order_cols)
     return staged(ordered.withColumn("_at", F.monotonically_increasing_id()), "ordered-rows")
 
 
