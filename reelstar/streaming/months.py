@@ -3,7 +3,7 @@
 A streaming aggregation keeps one running count per (year, month) in the
 state store. There is no watermark, because a line may arrive years after
 its date and must still count in its own month; the state is one row per
-calendar month, so it stays small. Each batch appends the months it changed
+calendar month, so a few state partitions hold it. Each batch appends the months it changed
 under its batch id, and readers take each month's value from its latest
 batch, so a replayed batch rewrites the same totals.
 """
@@ -35,13 +35,24 @@ def _append_changes(table_dir: str):
 
 
 def start_month_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1000, available_now: bool = True, state_partitions: int = 4) -> StreamingQuery:
+    """Stream delivered files from ``source_dir``, oldest first, and count their lines per month.
+
+    Every batch opens and stores each state partition, however few lines it brings, so a batch takes
+    many files. ``state_partitions`` holds from the first start of a checkpoint on.
+    """
     stream = (spark.readStream.schema(DELIVERED_FEED_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     writer = (month_counts(stream).writeStream.outputMode("update")
               .foreachBatch(_append_changes(table_dir)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # The query takes the session's settings when it starts, and the state has a partition for each shuffle partition.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def current_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -77,3 +77,17 @@ def test_label_compaction_then_more_batches(spark, odd, dirs, tmp_path):
     assert got == want
     again = compact_labels(spark, out, str(tmp_path / "base2"), base)
     assert {r.lookup_key: (r.status, r.label) for r in current_labels(spark, out, again).collect()} == want
+
+
+def test_month_counts_take_many_files_a_batch_and_few_state_partitions(spark, sf01, dirs):
+    landing, out, ckpt = dirs
+    raw = spark.read.parquet(os.path.join(sf01, "title_feed.parquet"))
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    for part in raw.randomSplit([1.0, 1.0], seed=1):
+        part.repartition(30).write.mode("append").parquet(landing)
+        start_month_counts(spark, landing, out, ckpt, state_partitions=2).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
+    assert {r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()} == {0, 1}
+    assert len([p for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]) == 2
+    got = {(r.year, r.month): r.titles for r in current_month_counts(spark, out).collect()}
+    assert got == {(r.year, r.month): r.titles for r in month_counts(raw).collect()}
