@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -44,3 +45,15 @@ def test_split_characters(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.decode(byte_bpe.encode(docs, multilingual_ranks()), multilingual_ranks()).collect() == []
+
+
+def test_digests_and_decoding_without_a_tokenizer(spark, reference):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    for row in byte_bpe.encode(docs, multilingual_ranks(), digests=True).collect():
+        ids = reference.encode_ordinary(TEXTS[row.doc_id] or "")
+        assert row.token_ids == ids
+        assert row.ids_sha256 == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+    byte_bpe._encoder.cache_clear()
+    byte_bpe._token_bytes.cache_clear()
+    assert byte_bpe.decode_ids(reference.encode_ordinary("né 日本"), multilingual_ranks()) == "né 日本".encode()
+    assert byte_bpe._encoder.cache_info().currsize == 0
