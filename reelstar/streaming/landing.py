@@ -24,13 +24,14 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def start_feed_landing(spark: SparkSession, source_dir: str, landed_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Stream delivered files from ``source_dir`` into the ``landed_dir`` table.
 
-    Each micro-batch takes ``files_per_batch`` new files (one delivered file
-    per batch by default). The file sink commits each batch in its own log,
-    and the checkpoint records which files were taken, so a restart resumes
-    after the last landed batch and no line is landed twice.
+    Each micro-batch takes up to ``files_per_batch`` new files, oldest first and
+    each of them whole. Planning and committing a batch costs the same however
+    few lines it brings, so it takes many. The file sink commits each batch in
+    its own log, and the checkpoint records which files were taken, so a restart
+    resumes after the last landed batch and no line is landed twice.
     """
     stream = (spark.readStream.schema(DELIVERED_FEED_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))

@@ -91,3 +91,14 @@ def test_month_counts_take_many_files_a_batch_and_few_state_partitions(spark, sf
     assert len([p for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]) == 2
     got = {(r.year, r.month): r.titles for r in current_month_counts(spark, out).collect()}
     assert got == {(r.year, r.month): r.titles for r in month_counts(raw).collect()}
+
+
+def test_feed_landing_takes_many_files_a_batch(spark, sf01, dirs):
+    landing, out, ckpt = dirs
+    raw = spark.read.parquet(os.path.join(sf01, "title_feed.parquet"))
+    for part in raw.randomSplit([1.0, 1.0], seed=1):
+        part.repartition(30).write.mode("append").parquet(landing)
+        start_feed_landing(spark, landing, out, ckpt).awaitTermination()
+    assert {f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()} == {"0", "1"}
+    landed = read_landed(spark, out).select("row_pos", "source_file")
+    assert sorted(landed.collect()) == sorted(raw.select("row_pos", "source_file").collect())
