@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+import numpy as np
+import xxhash
+
 from reelstar.llm import collocations
 
 SPLIT, WORD = re.compile(r"[.,;:!?\x0A-\x0D]"), re.compile(r"[^\x20\x09]+")
@@ -53,3 +56,15 @@ def test_phrases_missing_from_the_sample_are_found(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     found = collocations.frequent_phrases(docs).where("words = 3")
     assert {(r.phrase, r.n) for r in found.collect()} == {(f"left{i} right{i} end{i}", 12) for i in range(40)}
+
+
+def test_only_phrases_of_frequent_keys_are_counted_as_text(spark):
+    rows = [("x", f"often said rare{i}. " * (1 + i % 2)) for i in range(30)]
+    texts = spark.createDataFrame(rows, "lang string, text string").selectExpr("lang", "cast(text AS binary) AS text")
+    keys = collocations._frequent_keys(texts, 10, range(1, 3), None)
+    table = collocations._marked(np.zeros(1 << (collocations.TABLE_BITS - 6), np.uint64), keys)
+    seed = xxhash.xxh64_intdigest("x", 42)
+    counted = [(p, n) for phrases, times in collocations.phrase_counts(b"often said rare1. often said rare2", seed, 3, table)
+               for p, n in zip(phrases.to_pylist(), times.tolist())]
+    assert keys.count() == 3
+    assert sorted(counted) == [(b"", 6), (b"often", 2), (b"often said", 2), (b"said", 2)]
