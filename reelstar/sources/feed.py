@@ -67,28 +67,31 @@ def read_feed(spark: SparkSession, path: str, keep: list[str] | None = None) ->
 MAX_COLUMNS = 60
 
 
-def _fields_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fields_by_header():
     """Catalogue fields of CSV records by name, with the record's place in its file.
 
-    Files arrive whole and in order, so the first record of each is its header.
+    Files arrive whole and in order, so the first record of each is its header. Executors get
+    this function itself, not its name in this package, which they may lack.
     """
-    file, fields, place = None, [], 0
-    for batch in batches:
-        paths = batch.column(0)
-        changes = pc.indices_nonzero(pc.not_equal(paths.slice(1), paths.slice(0, max(len(paths) - 1, 0)))).to_pylist()
-        cuts = [0, *(c + 1 for c in changes), len(paths)]
-        for first, end in zip(cuts, cuts[1:]):
-            if first < end and (path := paths[first].as_py()) != file:
-                file, place = path, 0
-                names = [(c[first].as_py() or "").removeprefix("\ufeff") for c in batch.columns[1:]]
-                if missing := [f for f in CATALOG_FIELDS if f not in names]:
-                    raise ValueError(f"{path} has no column {', '.join(missing)} among its first {MAX_COLUMNS}")
-                fields, first = [1 + names.index(f) for f in CATALOG_FIELDS], first + 1
-            rows = batch.slice(first, end - first)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(range(place, place + len(rows)), pa.int64()), *(rows.column(k) for k in fields)],
-                ["file_path", "place", *CATALOG_FIELDS])
-            place += len(rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, fields, place = None, [], 0
+        for batch in batches:
+            paths = batch.column(0)
+            changes = pc.indices_nonzero(pc.not_equal(paths.slice(1), paths.slice(0, max(len(paths) - 1, 0)))).to_pylist()
+            cuts = [0, *(c + 1 for c in changes), len(paths)]
+            for first, end in zip(cuts, cuts[1:]):
+                if first < end and (path := paths[first].as_py()) != file:
+                    file, place = path, 0
+                    names = [(c[first].as_py() or "").removeprefix("\ufeff") for c in batch.columns[1:]]
+                    if missing := [f for f in CATALOG_FIELDS if f not in names]:
+                        raise ValueError(f"{path} has no column {', '.join(missing)} among its first {MAX_COLUMNS}")
+                    fields, first = [1 + names.index(f) for f in CATALOG_FIELDS], first + 1
+                rows = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.array(range(place, place + len(rows)), pa.int64()), *(rows.column(k) for k in fields)],
+                    ["file_path", "place", *CATALOG_FIELDS])
+                place += len(rows)
+    return run
 
 
 def read_csv_records(spark: SparkSession, paths) -> DataFrame:
@@ -102,7 +105,7 @@ def read_csv_records(spark: SparkSession, paths) -> DataFrame:
            .option("recursiveFileLookup", True).csv(paths))
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
     fields = ", ".join(f"`{f}` string" for f in CATALOG_FIELDS)
-    return raw.select(path, *raw.columns).mapInArrow(_fields_by_header, f"file_path string, place long, {fields}")
+    return raw.select(path, *raw.columns).mapInArrow(_fields_by_header(), f"file_path string, place long, {fields}")
 
 
 def in_file_order(records: DataFrame, file: str = "file_path") -> DataFrame:

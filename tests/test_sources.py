@@ -1,8 +1,13 @@
 """Reading delivered CSV files, and the store helpers."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from reelstar.sources import feed
 from reelstar.sources.feed import read_feed_csv
 from reelstar.sources.sinks import ensure_column, holds_data, update_by_key, write_once
 
@@ -60,3 +65,22 @@ def test_read_feed_csv_without_multiline(spark, tmp_path):
     (tmp_path / "f.csv").write_text(text, encoding="utf-8")
     rows = sorted((r.row_pos, r.title, r.cast, r.duration) for r in read_feed_csv(spark, str(tmp_path), multiline=False).collect())
     assert rows == [(0, "One", "A B, C D", "90 min"), (1, "Two", None, None)]
+
+
+def test_csv_records_need_no_package_on_executors(tmp_path):
+    (tmp_path / "function").write_bytes(cloudpickle.dumps(feed._fields_by_header()))
+    # Run as an executor that has Spark and Arrow, but not this package.
+    code = """
+import pickle, sys
+import pyarrow as pa
+assert sys.argv[2] not in sys.path
+names = sys.argv[3:]
+rows = pa.RecordBatch.from_arrays([pa.array(["f", "f"]), *(pa.array([n, n.upper()]) for n in names)], ["file", *names])
+(got,) = pickle.load(open(sys.argv[1], "rb"))([rows])
+assert got.to_pylist() == [{"file_path": "f", "place": 0} | {n: n.upper() for n in names}], got
+assert "reelstar" not in sys.modules
+"""
+    root = feed.__file__.rsplit("/reelstar/", 1)[0]
+    done = subprocess.run([sys.executable, "-I", "-c", code, str(tmp_path / "function"), root, *reversed(feed.CATALOG_FIELDS)],
+                          capture_output=True, text=True, cwd=tmp_path)
+    assert done.returncode == 0, done.stderr
