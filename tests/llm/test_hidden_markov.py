@@ -1,9 +1,11 @@
 import itertools
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def test_likelihood_and_counts_equal_sums_over_paths(model):
     assert np.allclose(got[0], starts) and np.allclose(got[1], moved) and np.allclose(found, emitted)
 
 
+def test_a_task_holds_few_tokens_values_at_once(model):
+    texts = [np.arange(k % 900 + 100, dtype=np.int32) % 5 for k in range(2000)]  # 1.1 million tokens
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.list_(pa.int32()))], ["symbols"])
+    tracemalloc.start()
+    (got,) = hmm._training_round(model)([batch])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20e6
+    emitted = [sum(got.column(f"s{k}")[s].as_py() for k in range(3)) for s in range(5)]
+    assert np.allclose(emitted, np.bincount(np.concatenate(texts)), rtol=1e-5)
+
+
 @pytest.mark.parametrize("symbol_words", [hmm.SYMBOL_WORDS, 300])
 def test_scores_of_documents(spark, sf01, symbol_words):
     odd = [(-1, None), (-2, ""), (-3, "never seen wörd"), (-4, "É the THE")]
